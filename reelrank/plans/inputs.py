@@ -1,7 +1,11 @@
 """Derived inputs shared by the jobs: typed ratings, items, current vectors.
 
-Every property builds a lazy DataFrame from the raw tables of one data
-folder; nothing runs until a job's action.
+Properties build lazy DataFrames from the raw tables of one data folder.
+The small, much-reused serving inputs (the items table and the current
+vectors) are materialised once per job with a reliable ``checkpoint()`` in
+the shared checkpoint folder: later stages and the block-size counts read
+the written rows instead of re-deriving them, the lineage is cut, and a lost
+executor does not force a recomputation from the raw tables.
 """
 
 from __future__ import annotations
@@ -14,16 +18,29 @@ from pyspark.sql import functions as F
 from ..operators import items as item_ops
 from ..operators import models as model_ops
 from ..operators import ratings as rating_ops
+from ..session import shared_root
 from ..sources.tables import RawTables
 
 
 class Inputs:
     """The raw tables of ``data_dir`` and the standard frames derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
+        self.materialize = materialize
+        self._frames: dict[object, DataFrame] = {}
+
+    def _once(self, key: object, build) -> DataFrame:
+        """Build a frame once per instance, checkpointed when materialising."""
+        if key not in self._frames:
+            df = build()
+            if self.materialize:
+                shared_root(self.spark)
+                df = df.checkpoint(eager=True)
+            self._frames[key] = df
+        return self._frames[key]
 
     @property
     def ratings(self) -> DataFrame:
@@ -37,8 +54,8 @@ class Inputs:
 
     @property
     def items(self) -> DataFrame:
-        """One cleaned, linked row per movie id."""
-        return item_ops.build_items(self.catalog, self.raw.movie_links)
+        """One cleaned, linked row per movie id (materialised once)."""
+        return self._once("items", lambda: item_ops.build_items(self.catalog, self.raw.movie_links))
 
     def decoded(self, kinds: tuple[str, ...] = ("movie", "user")) -> DataFrame:
         """Decoded factor rows of the given kinds."""
@@ -57,9 +74,15 @@ class Inputs:
         return model_ops.current_factors(self.decoded(kinds))
 
     def vectors(self, kind: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
-        """``id, factor`` of current valid vectors of one kind."""
-        cur = self.current(kinds or (kind,))
-        return cur.where(F.col("kind") == kind).select("id", "factor")
+        """``id, factor`` of current valid vectors of one kind (materialised once).
+
+        The current run is chosen over ``kinds`` (default: ``kind`` only).
+        """
+        kinds = kinds or (kind,)
+        return self._once(
+            ("vectors", kind, kinds),
+            lambda: self.current(kinds).where(F.col("kind") == kind).select("id", "factor"),
+        )
 
     @cached_property
     def posters(self) -> DataFrame:

@@ -465,3 +465,35 @@ FROM (
 ) s
 LEFT JOIN items i ON i.movie_id = s.movie_id
 LEFT JOIN posters p ON p.tmdb_id = TRY_CAST(i.external_id AS BIGINT)"""
+
+
+def _bm25(doc_expr: str, where: str, query: str, k: int) -> str:
+    return _with(ITEMS_CTE) + f"""
+, docs AS (SELECT movie_id, title, {tokens(doc_expr)} AS toks FROM items WHERE {where}),
+q AS (SELECT DISTINCT unnest({tokens("'" + query + "'")}) AS t),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM docs),
+dfs AS (SELECT q.t, count(*) FILTER (WHERE list_contains(d.toks, q.t)) AS df FROM q CROSS JOIN docs d GROUP BY q.t),
+tfs AS (
+  SELECT d.movie_id, d.title, len(d.toks) AS dl, q.t, len(list_filter(d.toks, lambda x: x = q.t)) AS tf
+  FROM docs d CROSS JOIN q
+),
+scored AS (
+  SELECT movie_id, title,
+    round(sum(ln(1 + (s.n - f.df + 0.5) / (f.df + 0.5)) * tf * 2.2
+              / (tf + 1.2 * (1 - 0.75 + 0.75 * dl / s.avgdl))), 6) AS score
+  FROM tfs JOIN dfs f USING (t) CROSS JOIN stats s
+  GROUP BY movie_id, title HAVING sum(tf) > 0
+)
+SELECT rank, movie_id, title, score FROM (
+  SELECT row_number() OVER (ORDER BY score DESC, movie_id) AS rank, movie_id, title, score FROM scored
+) WHERE rank <= {k}"""
+
+
+SEARCH_TITLES = _bm25("title", "title IS NOT NULL", "garden", 3)
+
+SEARCH_ALL_FIELDS = _bm25(
+    "concat_ws(' ', title, array_to_string(genres, ' '), CAST(release_year AS VARCHAR), external_id)",
+    "TRUE",
+    "golden river drama 2012",
+    1,
+)

@@ -93,9 +93,23 @@ TABLE_NAMES = tuple(SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir``: a file or a folder of files."""
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single
+    """Location of table ``name`` under ``data_dir`` (a Parquet file or folder)."""
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A log written as one Parquet row group reads as a single task, which
+    leaves every core but one idle while the text is parsed. When the scan
+    has fewer partitions than the default parallelism, the rows are
+    rebalanced across the cores; a large log already splits into at least
+    that many partitions, and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,7 +133,7 @@ class RawTables:
 
     @property
     def rating_log(self) -> DataFrame:
-        return self.read("rating_log")
+        return spread_small_scan(self.read("rating_log"))
 
     @property
     def movie_catalog(self) -> DataFrame:
