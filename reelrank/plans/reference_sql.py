@@ -497,3 +497,49 @@ SEARCH_ALL_FIELDS = _bm25(
     "golden river drama 2012",
     1,
 )
+
+ANSWER_REQUEST_LOG = f"""
+SELECT request_id, 'similar' AS kind, 'similar' AS section, rank, movie_id, title, poster_url, score
+FROM ({SIMILAR_MOVIES_REPORT})
+UNION ALL
+SELECT request_id, 'user' AS kind, section, rank, movie_id, title, poster_url, score
+FROM ({USER_RECS_REPORT})"""
+
+UNANSWERED_REQUESTS = _with(ITEMS_CTE, factors_cte()) + f"""
+, reqs AS (SELECT DISTINCT request_id, kind, movie_id, user_id FROM rec_requests),
+answered AS (SELECT DISTINCT request_id FROM ({ANSWER_REQUEST_LOG}))
+SELECT request_id, kind,
+  CASE WHEN (kind = 'similar' AND NOT coalesce(movie_id IN (SELECT movie_id FROM items), false))
+         OR (kind = 'user' AND NOT coalesce(user_id IN (SELECT user_id FROM user_factors), false))
+       THEN 'unknown_subject'
+       WHEN (kind = 'similar' AND NOT coalesce(movie_id IN (SELECT id FROM cur WHERE kind = 'movie'), false))
+         OR (kind = 'user' AND NOT coalesce(user_id IN (SELECT id FROM cur WHERE kind = 'user'), false))
+       THEN 'no_factor'
+       ELSE 'empty' END AS reason
+FROM reqs WHERE request_id NOT IN (SELECT request_id FROM answered)"""
+
+_PUBLISHED_ITEMS = """
+SELECT i.movie_id, i.title, i.release_year, i.genres, i.external_id,
+  CASE WHEN c.factor IS NOT NULL THEN {'factor': c.factor, 'version': c.version, 'trained_at': c.trained_at} END AS model
+FROM items i LEFT JOIN cur c ON c.kind = 'movie' AND c.id = i.movie_id"""
+
+PUBLISH_FACTOR_SNAPSHOT = _with(ITEMS_CTE, factors_cte()) + _PUBLISHED_ITEMS
+
+FLATTEN_MODELS = _with(ITEMS_CTE, factors_cte()) + f"""
+, published AS ({_PUBLISHED_ITEMS})
+SELECT 'movie' AS kind, movie_id AS id, model.factor AS factor, model.version AS version, model.trained_at AS trained_at
+FROM published
+UNION ALL
+SELECT 'user', id, factor, version, trained_at FROM cur WHERE kind = 'user'"""
+
+LOAD_RATINGS_AND_CATALOG = _with(RATINGS_CTE, ITEMS_CTE) + f"""
+, jl AS ({JOIN_ITEM_LINKS})
+SELECT 'ratings' AS table_name, (SELECT count(*) FROM rating_log) AS source_rows,
+       (SELECT count(*) FROM ratings) AS stored_rows,
+       (SELECT count(*) FROM rl_classified WHERE reason IS NOT NULL) AS rejected_rows,
+       CAST(NULL AS BIGINT) AS distinct_keys,
+       (SELECT count(*) FROM rating_log) = (SELECT count(*) FROM rl_classified) AS ok
+UNION ALL
+SELECT 'items', (SELECT count(*) FROM jl), (SELECT count(*) FROM items), 0,
+       (SELECT count(DISTINCT movie_id) FROM jl),
+       (SELECT count(*) FROM items) = (SELECT count(DISTINCT movie_id) FROM jl)"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import items as item_ops
 from ..operators import recommend as rec_ops
+from ..session import fresh_folder
+from ..sources.store import TableStore
 from .inputs import Inputs
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,11 @@ def user_recs_report(spark: SparkSession, data_dir: str, prefix: str = item_ops.
     return _user_report(inp, inp.raw.rec_requests, prefix)
 
 
+def answer_rows(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
+    """Report rows for every distinct request: similar lists, histories and recommendations."""
+    return _answers(inp, requests, prefix)
+
+
 def _answers(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
     similar = _similar_report(inp, requests, prefix).select(
         "request_id", F.lit("similar").alias("kind"), F.lit("similar").alias("section"), "rank", "movie_id",
@@ -100,10 +107,23 @@ def _answers(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
     return similar.unionByName(users)
 
 
-def answer_request_log(spark: SparkSession, data_dir: str, prefix: str = item_ops.POSTER_PREFIX) -> DataFrame:
-    """Report rows for every distinct request in the log."""
+def answer_request_log(
+    spark: SparkSession, data_dir: str, prefix: str = item_ops.POSTER_PREFIX, warehouse: str | None = None
+) -> DataFrame:
+    """Answer every distinct request in the log; write and return the results table.
+
+    The results and the unanswered requests are written as one commit of a
+    :class:`TableStore`; a rerun commits new snapshots that replace both, so
+    no request's rows are ever present twice.
+    """
     inp = Inputs(spark, data_dir)
-    return _answers(inp, inp.raw.rec_requests, prefix)
+    store = TableStore(spark, warehouse or fresh_folder(spark, "answers"))
+    requests = inp.raw.rec_requests
+    answers_path = store.write_snapshot("answers", _answers(inp, requests, prefix))
+    answers = spark.read.parquet(answers_path)
+    unanswered_path = store.write_snapshot("unanswered_requests", unanswered_reasons(inp, requests, answers))
+    store.commit({"answers": answers_path, "unanswered_requests": unanswered_path})
+    return store.read("answers")
 
 
 def unanswered_reasons(inp: Inputs, requests: DataFrame, answers: DataFrame) -> DataFrame:
