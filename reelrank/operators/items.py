@@ -138,6 +138,11 @@ def poster_urls(items: DataFrame, posters: DataFrame, prefix: str = POSTER_PREFI
 # Item predicates. Each is a Column that callers combine with & and |.
 
 
+def match_all() -> Column:
+    """Admits every row: the default filter (Catalyst removes it)."""
+    return F.lit(True)
+
+
 def title_has(term: str) -> Column:
     """Title holds ``term`` as a whole token, in any case; null titles never match."""
     return F.coalesce(F.array_contains(word_tokens(F.col("title")), term.lower()), F.lit(False))

@@ -164,9 +164,10 @@ def top_k(
     ensure_package_on_workers(queries.sparkSession)
     k_col: Column = F.lit(int(k)) if isinstance(k, int) else F.col(k)
     q_cols = ["qid", "vec"] + (["subject"] if exclude_self else []) + [c for c in QUERY_FILTERS if c in queries.columns]
-    q = queries.select(*q_cols, k_col.cast("int").alias("k"))
+    # Fresh aliases keep the two sides apart when both derive from one frame.
+    q = queries.select(*[F.col(c).alias(c) for c in q_cols], k_col.cast("int").alias("k"))
     c_cols = ["cid", "vec"] + [c for c in ("tokens", "genres", "year") if c in candidates.columns]
-    c = candidates.select(*c_cols)
+    c = candidates.select(*[F.col(c).alias(c) for c in c_cols])
 
     sides = q.select(F.lit(0).alias("side")).unionByName(c.select(F.lit(1).alias("side")))
     counts = {row["side"]: row["n"] for row in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}

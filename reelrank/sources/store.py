@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_log"
@@ -77,6 +78,12 @@ class TableStore:
         self.commit(paths)
         return paths
 
+    def ensure_tables(self, schemas: dict[str, T.StructType]) -> None:
+        """Create each named table as an empty snapshot unless it already exists."""
+        missing = {name: schema for name, schema in schemas.items() if not self.has(name)}
+        if missing:
+            self.publish({name: self.spark.createDataFrame([], schema) for name, schema in missing.items()})
+
     def has(self, name: str) -> bool:
         return name in self.current()
 

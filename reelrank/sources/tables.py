@@ -112,6 +112,20 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header CSV with every column as text (no inference pass)."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a header CSV with a declared schema.
+
+    Declaring the schema saves the extra pass that type inference makes over
+    the whole file; a field that does not fit its type reads as null.
+    """
+    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
