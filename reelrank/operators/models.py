@@ -44,6 +44,26 @@ def decode_factors(factors: DataFrame, kind: str, key: str, rank: int = RANK) ->
     )
 
 
+def invalid_factor_rows(movie_factors: DataFrame, user_factors: DataFrame, rank: int = RANK) -> DataFrame:
+    """Factor rows that do not decode, with the raw text and why.
+
+    ``reason`` is ``null_factor`` for a missing text, ``wrong_length`` when
+    the values parse but are not ``rank`` of them, else ``unreadable_value``.
+    """
+    def tag(df: DataFrame, kind: str, key: str) -> DataFrame:
+        valid, _ = decode_factor_text(F.col("factor"), rank)
+        tokens = F.split(F.col("factor"), " ", -1)
+        reason = (
+            F.when(F.col("factor").isNull(), "null_factor")
+            .when(F.size(tokens) != rank, "wrong_length")
+            .otherwise("unreadable_value")
+        )
+        return df.where(~valid).select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "version", "factor",
+                                       reason.alias("reason"))
+
+    return tag(movie_factors, "movie", "movie_id").unionByName(tag(user_factors, "user", "user_id"))
+
+
 def import_factors(movie_factors: DataFrame, user_factors: DataFrame, rank: int = RANK) -> DataFrame:
     """Decoded movie and user factor rows, each marked valid or not."""
     return decode_factors(movie_factors, "movie", "movie_id", rank).unionByName(

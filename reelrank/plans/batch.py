@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import ann
 from ..operators import items as item_ops
 from ..operators import recommend as rec_ops
-from .inputs import Inputs
+from .inputs import Inputs, open_store
 
 BOTH = ("movie", "user")
 
@@ -72,9 +72,21 @@ def similar_excluding_title_term(spark: SparkSession, data_dir: str, term: str =
 
 
 def similar_movies_report_all(
-    spark: SparkSession, data_dir: str, k: int = 10, prefix: str = item_ops.POSTER_PREFIX
+    spark: SparkSession, data_dir: str, k: int = 10, prefix: str = item_ops.POSTER_PREFIX,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Neighbour pages: every item's ``k`` nearest items with titles and poster URLs."""
+    """Write and return neighbour pages: every item's ``k`` nearest items with titles and posters.
+
+    The pages table is written clustered by ``query_movie_id``, so a page
+    lookup reads one small range of row groups.
+    """
+    pages = _similar_pages(spark, data_dir, k, prefix)
+    store = open_store(spark, warehouse, "pages")
+    store.publish({"similar_pages": pages.repartitionByRange("query_movie_id").sortWithinPartitions("query_movie_id", "rank")})
+    return store.read("similar_pages")
+
+
+def _similar_pages(spark: SparkSession, data_dir: str, k: int, prefix: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     sims = rec_ops.similar_movies_all(inp.items, inp.vectors("movie"), k)
     meta = inp.items.select("movie_id", "title", "external_id")
@@ -86,9 +98,20 @@ def similar_movies_report_all(
 
 
 def user_recs_report_all(
-    spark: SparkSession, data_dir: str, k: int = 10, prefix: str = item_ops.POSTER_PREFIX
+    spark: SparkSession, data_dir: str, k: int = 10, prefix: str = item_ops.POSTER_PREFIX,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """User pages: for every user with a vector, ``k`` best-rated and ``k`` recommended items."""
+    """Write and return user pages: ``k`` best-rated and ``k`` recommended items per user.
+
+    The pages table is written clustered by ``user_id``.
+    """
+    pages = _user_pages(spark, data_dir, k, prefix)
+    store = open_store(spark, warehouse, "pages")
+    store.publish({"user_pages": pages.repartitionByRange("user_id").sortWithinPartitions("user_id", "section", "rank")})
+    return store.read("user_pages")
+
+
+def _user_pages(spark: SparkSession, data_dir: str, k: int, prefix: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     user_vecs = inp.vectors("user", BOTH)
     users = user_vecs.select(F.col("id").alias("user_id"))

@@ -14,12 +14,30 @@ from pyspark.sql import functions as F
 from ..operators import items as item_ops
 from ..operators import ratings as rating_ops
 from ..sources.tables import TABLE_NAMES
-from .inputs import Inputs
+from .inputs import Inputs, open_store
 
 
-def conform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating log typed into ids, a finite rating and a UTC event time."""
-    return Inputs(spark, data_dir).ratings
+def conform_ratings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Type the rating log; write the typed table and its quarantine; return the typed rows.
+
+    The log is read with its declared all-text schema. The two tables are
+    two filters of one classification and are committed together, so readers
+    never see a typed table without its quarantine. Each write scans the log
+    once; caching the parsed log between them would cost more than the scan
+    on a large log.
+    """
+    inp = Inputs(spark, data_dir)
+    classified = rating_ops.classify_ratings(inp.raw.rating_log)
+    store = open_store(spark, warehouse, "ratings")
+    store.publish(
+        {
+            "ratings": classified.where(F.col("reason").isNull()).select(*rating_ops.TYPED_COLUMNS),
+            "rejected_ratings": classified.where(F.col("reason").isNotNull()).select(
+                *[F.col(f"raw_{c}").alias(c) for c in rating_ops.RAW_FIELDS], "reason"
+            ),
+        }
+    )
+    return store.read("ratings")
 
 
 def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +91,15 @@ def join_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_ops.join_item_links(inp.raw.movie_catalog, inp.raw.movie_links)
 
 
-def build_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items table: one cleaned, linked row per movie id (last write wins)."""
-    return Inputs(spark, data_dir).items
+def build_items(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write and return the items table: one cleaned, linked row per movie id.
+
+    For a repeated movie id the last catalogue row in storage order wins. A
+    rerun writes a new snapshot with the same rows and replaces the old one.
+    """
+    store = open_store(spark, warehouse, "items")
+    store.publish({"items": Inputs(spark, data_dir, materialize=False).items})
+    return store.read("items")
 
 
 def repeated_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from ..operators import items as item_ops
 from ..operators import models as model_ops
 from ..operators import ratings as rating_ops
-from ..session import shared_root
+from ..session import fresh_folder, shared_root
+from ..sources.store import TableStore
 from ..sources.tables import RawTables
 
 
+def open_store(spark: SparkSession, warehouse: str | None, purpose: str) -> TableStore:
+    """The table store at ``warehouse``, or a fresh one under the shared root."""
+    return TableStore(spark, warehouse or fresh_folder(spark, purpose))
+
+
 class Inputs:
     """The raw tables of ``data_dir`` and the standard frames derived from them."""
 

@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import dot
 from ..operators import models as model_ops
-from .inputs import Inputs
+from .inputs import Inputs, open_store
 
 DEFAULT_RUN_VERSION = "run-2025-01"
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 15)
 
 
-def import_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie and user factor row decoded, marked valid or not."""
-    return Inputs(spark, data_dir).decoded()
+def import_factors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every movie and user factor row decoded, marked valid or not.
+
+    Rows whose text does not decode to a full vector are also written, with
+    their raw text and the reason, to an ``invalid_factors`` quarantine.
+    """
+    inp = Inputs(spark, data_dir)
+    decoded = inp.decoded()
+    store = open_store(spark, warehouse, "factors")
+    store.publish({"invalid_factors": model_ops.invalid_factor_rows(inp.raw.movie_factors, inp.raw.user_factors)})
+    return decoded
 
 
 def export_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,25 +79,38 @@ def _old_and_new(inp: Inputs, kind: str) -> tuple[DataFrame, DataFrame]:
     return model_ops.run_factors(decoded, 2), model_ops.run_factors(decoded, 1)
 
 
-def update_item_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items with the older run's models, then the newer run applied by key."""
+def update_item_models(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Items with the older run's models, then the newer run applied by key.
+
+    The items table is first written with the older run's models; the newer
+    run is then applied as a partial update into a new snapshot, committed
+    together with the report of new factors that have no items row.
+    """
     inp = Inputs(spark, data_dir)
     old, new = _old_and_new(inp, "movie")
+    store = open_store(spark, warehouse, "items")
     start, _ = model_ops.update_models(
         inp.items.withColumn("model", F.lit(None).cast(model_ops.MODEL_TYPE)),
         model_ops.models_by_key(old, "movie_id"),
     )
-    updated, _ = model_ops.update_models(start, model_ops.models_by_key(new, "movie_id"))
-    return updated
+    store.publish({"items": start})
+    updated, orphans = model_ops.update_models(store.read("items"), model_ops.models_by_key(new, "movie_id"))
+    store.publish({"items": updated, "orphan_models": orphans})
+    return store.read("items")
+
 
+def upsert_user_models(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """User rows of the older run, inserted or replaced by the newer run.
 
-def upsert_user_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User rows of the older run, inserted or replaced by the newer run."""
+    The users table is written with the older run, then the upsert is
+    written as a new snapshot; readers switch when it is committed.
+    """
     inp = Inputs(spark, data_dir)
     old, new = _old_and_new(inp, "user")
-    return model_ops.upsert_rows(
-        model_ops.models_by_key(old, "user_id"), model_ops.models_by_key(new, "user_id"), "user_id"
-    )
+    store = open_store(spark, warehouse, "users")
+    store.publish({"users": model_ops.models_by_key(old, "user_id")})
+    store.publish({"users": model_ops.upsert_rows(store.read("users"), model_ops.models_by_key(new, "user_id"), "user_id")})
+    return store.read("users")
 
 
 def predict_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
