@@ -1,8 +1,8 @@
 """Rating-log ingest: typing, quarantine, event time, range counts.
 
-The raw log is all text and dirty. ``classify_ratings`` parses each field
-once and tags every row with the first field that fails; the typed table
-and the quarantine are two filters of that one projection, so together they
+The raw log is all text and dirty. Every row is parsed field by field and
+tagged with the first field that fails; the typed table keeps the rows with
+no failing field and the quarantine keeps the others, so together they
 account for every input row exactly once.
 """
 
@@ -25,24 +25,30 @@ RAW_FIELDS = ("user_id", "movie_id", "rating", "timestamp")
 TYPED_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
 
-def classify_ratings(raw: DataFrame) -> DataFrame:
-    """Raw fields plus their typed values and ``reason``, the first failing field.
+def _parsed_fields() -> tuple[dict[str, Column], Column]:
+    """The typed value of every field and the first failing field (null if none)."""
+    values = {
+        "user_id": parse_int32(F.col("user_id")),
+        "movie_id": parse_int32(F.col("movie_id")),
+        "rating": parse_finite_double(F.col("rating")),
+        "epoch_s": parse_epoch_seconds(F.col("timestamp")),
+    }
+    reason = F.lit(None).cast("string")
+    for raw_name, typed in reversed(list(zip(RAW_FIELDS, values))):
+        reason = F.when(F.col(raw_name).isNotNull() & values[typed].isNull(), F.lit(raw_name)).otherwise(reason)
+    return values, reason
+
 
-    A null field never fails; ``reason`` is null for rows that parse.
+def _keep_when(raw: DataFrame, cond: Column, row: Column) -> DataFrame:
+    """Rows of ``row`` (a struct) where ``cond`` holds, in one pass over ``raw``.
+
+    Exploding a zero-or-one-element array filters and projects in the same
+    operator. A ``where`` on the parsed values would be pushed below the
+    projection (and below any rebalance of the scan) with the parse inlined
+    into the condition, so every field would be parsed twice, the first time
+    before the rows are spread across tasks.
     """
-    parsed = raw.select(
-        *[F.col(c).alias(f"raw_{c}") for c in RAW_FIELDS],
-        parse_int32(F.col("user_id")).alias("user_id"),
-        parse_int32(F.col("movie_id")).alias("movie_id"),
-        parse_finite_double(F.col("rating")).alias("rating"),
-        parse_epoch_seconds(F.col("timestamp")).alias("epoch_s"),
-    )
-    fails = [(F.col(f"raw_{c}").isNotNull() & F.col(t).isNull(), c) for c, t in
-             zip(RAW_FIELDS, ("user_id", "movie_id", "rating", "epoch_s"))]
-    reason = F.lit(None).cast("string")
-    for cond, name in reversed(fails):
-        reason = F.when(cond, F.lit(name)).otherwise(reason)
-    return parsed.withColumn("reason", reason).withColumn("rated_at", epoch_seconds_to_ntz(F.col("epoch_s")))
+    return raw.select(F.explode(F.when(cond, F.array(row))).alias("r")).select("r.*")
 
 
 def conform_ratings(raw: DataFrame) -> DataFrame:
@@ -50,16 +56,21 @@ def conform_ratings(raw: DataFrame) -> DataFrame:
 
     Rows whose non-null fields all parse; repeats and repeated pairs stay.
     """
-    return classify_ratings(raw).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    values, reason = _parsed_fields()
+    typed = F.struct(
+        values["user_id"].alias("user_id"),
+        values["movie_id"].alias("movie_id"),
+        values["rating"].alias("rating"),
+        epoch_seconds_to_ntz(values["epoch_s"]).alias("rated_at"),
+    )
+    return _keep_when(raw, reason.isNull(), typed)
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:
     """The quarantine: raw fields of rows that fail typing, with ``reason``."""
-    return (
-        classify_ratings(raw)
-        .where(F.col("reason").isNotNull())
-        .select(*[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS], "reason")
-    )
+    _, reason = _parsed_fields()
+    row = F.struct(*[F.col(c).alias(c) for c in RAW_FIELDS], reason.alias("reason"))
+    return _keep_when(raw, reason.isNotNull(), row)
 
 
 def ratings_event_time(raw: DataFrame) -> DataFrame:

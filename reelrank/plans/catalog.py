@@ -20,21 +20,18 @@ from .inputs import Inputs, open_store
 def conform_ratings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Type the rating log; write the typed table and its quarantine; return the typed rows.
 
-    The log is read with its declared all-text schema. The two tables are
-    two filters of one classification and are committed together, so readers
-    never see a typed table without its quarantine. Each write scans the log
-    once; caching the parsed log between them would cost more than the scan
-    on a large log.
+    The log is read with its declared all-text schema. The two tables follow
+    one rule, so together they hold every log row once, and they are committed
+    together, so readers never see a typed table without its quarantine. Each
+    write scans the log once; caching the parsed log between them would cost
+    more than the scan on a large log.
     """
     inp = Inputs(spark, data_dir)
-    classified = rating_ops.classify_ratings(inp.raw.rating_log)
     store = open_store(spark, warehouse, "ratings")
     store.publish(
         {
-            "ratings": classified.where(F.col("reason").isNull()).select(*rating_ops.TYPED_COLUMNS),
-            "rejected_ratings": classified.where(F.col("reason").isNotNull()).select(
-                *[F.col(f"raw_{c}").alias(c) for c in rating_ops.RAW_FIELDS], "reason"
-            ),
+            "ratings": rating_ops.conform_ratings(inp.raw.rating_log),
+            "rejected_ratings": rating_ops.rejected_ratings(inp.raw.rating_log),
         }
     )
     return store.read("ratings")

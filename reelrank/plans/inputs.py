@@ -64,7 +64,13 @@ class Inputs:
         return self._once("items", lambda: item_ops.build_items(self.catalog, self.raw.movie_links))
 
     def decoded(self, kinds: tuple[str, ...] = ("movie", "user")) -> DataFrame:
-        """Decoded factor rows of the given kinds."""
+        """Decoded factor rows of the given kinds (both tables decoded once per job)."""
+        every = self._once("decoded", lambda: self._decode(("movie", "user")))
+        if set(kinds) == {"movie", "user"}:
+            return every
+        return every.where(F.col("kind").isin(*kinds))
+
+    def _decode(self, kinds: tuple[str, ...]) -> DataFrame:
         frames = []
         if "movie" in kinds:
             frames.append(model_ops.decode_factors(self.raw.movie_factors, "movie", "movie_id"))
@@ -80,15 +86,13 @@ class Inputs:
         return model_ops.current_factors(self.decoded(kinds))
 
     def vectors(self, kind: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
-        """``id, factor`` of current valid vectors of one kind (materialised once).
+        """``id, factor`` of current valid vectors of one kind.
 
-        The current run is chosen over ``kinds`` (default: ``kind`` only).
+        The current run is chosen over the factor tables ``kinds`` (default:
+        ``kind`` only). The rows come from the once-decoded factor tables.
         """
         kinds = kinds or (kind,)
-        return self._once(
-            ("vectors", kind, kinds),
-            lambda: self.current(kinds).where(F.col("kind") == kind).select("id", "factor"),
-        )
+        return self.current(kinds).where(F.col("kind") == kind).select("id", "factor")
 
     @cached_property
     def posters(self) -> DataFrame:

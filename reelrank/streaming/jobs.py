@@ -75,18 +75,12 @@ def ingest_ratings(spark: SparkSession, data_dir: str, warehouse: str, max_files
     rejected_dir = f"{warehouse}/rejected_ratings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = rating_ops.classify_ratings(batch).persist()
+        rows = batch.persist()
         try:
-            _write_batch(classified.where(F.col("reason").isNull()).select(*rating_ops.TYPED_COLUMNS),
-                         ratings_dir, batch_id)
-            _write_batch(
-                classified.where(F.col("reason").isNotNull()).select(
-                    *[F.col(f"raw_{c}").alias(c) for c in rating_ops.RAW_FIELDS], "reason"
-                ),
-                rejected_dir, batch_id,
-            )
+            _write_batch(rating_ops.conform_ratings(rows), ratings_dir, batch_id)
+            _write_batch(rating_ops.rejected_ratings(rows), rejected_dir, batch_id)
         finally:
-            classified.unpersist()
+            rows.unpersist()
 
     query = (
         stream_source(spark, data_dir, "rating_log", RATING_LOG, max_files)
