@@ -543,3 +543,29 @@ UNION ALL
 SELECT 'items', (SELECT count(*) FROM jl), (SELECT count(*) FROM items), 0,
        (SELECT count(DISTINCT movie_id) FROM jl),
        (SELECT count(*) FROM items) = (SELECT count(DISTINCT movie_id) FROM jl)"""
+
+# The five demonstration calls: subjects chosen by rating counts over the data.
+_DEMO_REQUESTS = _with(RATINGS_CTE, ITEMS_CTE, factors_cte()) + """
+, mv AS (
+  SELECT i.movie_id, (SELECT count(*) FROM ratings r WHERE r.movie_id = i.movie_id) AS n
+  FROM items i WHERE i.movie_id IN (SELECT id FROM cur WHERE kind = 'movie')
+),
+uv AS (
+  SELECT c.id AS user_id, (SELECT count(*) FROM ratings r WHERE r.user_id = c.id) AS n
+  FROM cur c WHERE c.kind = 'user'
+),
+a AS (SELECT movie_id FROM mv ORDER BY n DESC, movie_id LIMIT 1),
+b AS (SELECT min(movie_id) AS movie_id FROM mv),
+u AS (SELECT user_id FROM uv ORDER BY n DESC, user_id LIMIT 1)
+SELECT CAST(1 AS BIGINT) AS request_id, 'similar' AS kind, (SELECT movie_id FROM a) AS movie_id,
+       CAST(NULL AS BIGINT) AS user_id, 5 AS num, 5 AS num_last, CAST(NULL AS VARCHAR) AS title_exclude,
+       CAST(NULL AS VARCHAR) AS genre, CAST(NULL AS INTEGER) AS min_year
+UNION ALL SELECT 2, 'similar', (SELECT movie_id FROM a), NULL, 5, 5, 'garden', NULL, NULL
+UNION ALL SELECT 3, 'similar', (SELECT movie_id FROM b), NULL, 5, 5, NULL, 'children', NULL
+UNION ALL SELECT 4, 'user', NULL, (SELECT user_id FROM u), 5, 5, NULL, NULL, NULL
+UNION ALL SELECT 5, 'user', NULL, (SELECT user_id FROM u), 5, 5, NULL, NULL, 2012"""
+
+DEMO_RECOMMENDATIONS = f"""
+WITH demo_requests AS ({_DEMO_REQUESTS})
+SELECT CAST(request_id AS INTEGER) AS call, section, rank, movie_id, title, poster_url, score
+FROM ({ANSWER_REQUEST_LOG.replace("FROM rec_requests", "FROM demo_requests")})"""

@@ -31,6 +31,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # (commit number, table paths) of the last commit this writer saw or made.
+        self._state: tuple[int, dict[str, str]] | None = None
 
     def _log_path(self) -> str:
         return f"{self.root}/{LOG}"
@@ -44,16 +46,23 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], "tables array<struct<name:string,path:string>>, commit long")
 
+    def _latest(self) -> tuple[int, dict[str, str]]:
+        """Number and table paths of the latest visible commit (-1 and {} before any)."""
+        if self._state is None:
+            latest = self.commits().orderBy(F.col("commit").desc()).limit(1).collect()
+            if latest:
+                self._state = (int(latest[0]["commit"]), {t["name"]: t["path"] for t in latest[0]["tables"]})
+            else:
+                self._state = (-1, {})
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget the cached state, so the next read sees other writers' commits."""
+        self._state = None
+
     def current(self) -> dict[str, str]:
         """Snapshot path of every table in the latest commit (empty before any)."""
-        latest = self.commits().orderBy(F.col("commit").desc()).limit(1).collect()
-        if not latest:
-            return {}
-        return {t["name"]: t["path"] for t in latest[0]["tables"]}
-
-    def _next_commit(self) -> int:
-        row = self.commits().agg(F.max("commit")).first()
-        return 0 if row is None or row[0] is None else int(row[0]) + 1
+        return dict(self._latest()[1])
 
     def write_snapshot(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot of table ``name``; returns its path."""
@@ -63,13 +72,14 @@ class TableStore:
 
     def commit(self, tables: dict[str, str]) -> int:
         """Make the given snapshots current together; other tables stay as they are."""
-        state = self.current()
-        state.update(tables)
-        seq = self._next_commit()
+        last, state = self._latest()
+        state = {**state, **tables}
+        seq = last + 1
         record = self.spark.createDataFrame(
             [(sorted(state.items()),)], "tables array<struct<name:string,path:string>>"
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self._log_path()}/commit={seq}")
+        self._state = (seq, state)
         return seq
 
     def publish(self, frames: dict[str, DataFrame]) -> dict[str, str]:

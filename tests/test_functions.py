@@ -144,3 +144,14 @@ def test_scoring_cases(spark):
     filtered = cands.where(F.col("cid") != 1)
     again = top_k(items, filtered, 10, "cosine", exclude_self=True).orderBy("rank").collect()
     assert [r.cid for r in again] == [2, 3, 4, 5]
+
+
+def test_preview_rows_are_rows_of_the_typed_table(spark, sf001):
+    from collections import Counter
+
+    from reelrank.plans import catalog
+
+    rows = Counter(map(tuple, catalog.preview_rows(spark, sf001, n=7).select("user_id", "movie_id", "rating").collect()))
+    typed = Counter(map(tuple, catalog.conform_ratings(spark, sf001).select("user_id", "movie_id", "rating").collect()))
+    assert sum(rows.values()) == 7
+    assert not rows - typed
