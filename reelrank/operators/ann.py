@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_package_on_workers
-from .topk import DEFAULT_BLOCK_ROWS, RESULT_SCHEMA, _block_ids, _block_top_k, top_k
+from .topk import DEFAULT_BLOCK_ROWS, RESULT_SCHEMA, _block_ids, _block_top_k, pairwise_dot, top_k
 
 
 def _unit(vec):
@@ -56,7 +56,7 @@ def _probe_lists(centroids: np.ndarray, n_probe: int):
         if vecs.empty:
             return pd.Series([], dtype=object)
         m = np.stack([np.asarray(v, dtype=np.float64) for v in vecs.to_numpy()])
-        scores = m @ centroids.T
+        scores = pairwise_dot(m, centroids)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :n_probe]
         return pd.Series([row.astype(np.int32).tolist() for row in best])
 

@@ -5,8 +5,8 @@ similar-item, similar-user and recommendation jobs. A row-level cross join
 would materialise queries x candidates rows and shuffle them; instead both
 sides are hashed into blocks of at most about ``block_rows`` vectors, and
 every (query block, candidate block) pair meets in one task
-(``cogroup().applyInPandas``). The task scores the pair with one matrix
-product, applies the per-query filters as masks and emits only the top
+(``cogroup().applyInPandas``). The task scores the pair as one matrix of
+dot products, applies the per-query filters as masks and emits only the top
 ``k`` per query. A window then merges the per-block winners into the
 global top ``k``.
 
@@ -42,6 +42,29 @@ def _as_matrix(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values.to_numpy()])
 
 
+def pairwise_dot(qv: np.ndarray, cv: np.ndarray) -> np.ndarray:
+    """All dot products, summed term by term in index order.
+
+    A BLAS matrix product would be faster but chooses its summation order by
+    matrix shape, so a score could change in its last bit with the block it
+    was computed in, and a tie between two candidates could flip. Summing in
+    index order gives every pair the same score in any block, equal to the
+    unrolled dot product of :func:`reelrank.functions.vectors.dot`.
+    """
+    s = qv[:, 0, None] * cv[None, :, 0]
+    for d in range(1, qv.shape[1]):
+        s += qv[:, d, None] * cv[None, :, d]
+    return s
+
+
+def norms(v: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, with squares summed in index order."""
+    acc = v[:, 0] * v[:, 0]
+    for d in range(1, v.shape[1]):
+        acc = acc + v[:, d] * v[:, d]
+    return np.sqrt(acc)
+
+
 def _membership(lists: pd.Series) -> list:
     return [None if v is None else set(v) for v in lists.to_numpy()]
 
@@ -89,11 +112,9 @@ def _block_top_k(q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bo
     c = c.sort_values("cid", kind="stable").reset_index(drop=True)
     qv, cv = _as_matrix(q["vec"]), _as_matrix(c["vec"])
     with np.errstate(all="ignore"):
-        s = qv @ cv.T
+        s = pairwise_dot(qv, cv)
         if metric == "cosine":
-            qn = np.sqrt(np.einsum("ij,ij->i", qv, qv))
-            cn = np.sqrt(np.einsum("ij,ij->i", cv, cv))
-            s = s / (qn[:, None] * cn[None, :])
+            s = s / (norms(qv)[:, None] * norms(cv)[None, :])
     ok = np.isfinite(s)
     mask = _filter_mask(q, c, exclude_self)
     if mask is not None:

@@ -49,7 +49,14 @@ class TableStore:
     def _latest(self) -> tuple[int, dict[str, str]]:
         """Number and table paths of the latest visible commit (-1 and {} before any)."""
         if self._state is None:
-            latest = self.commits().orderBy(F.col("commit").desc()).limit(1).collect()
+            try:
+                log = self.spark.read.schema("tables array<struct<name:string,path:string>>, commit long").json(
+                    self._log_path()
+                )
+            except AnalysisException:
+                self._state = (-1, {})
+                return self._state
+            latest = log.orderBy(F.col("commit").desc()).limit(1).collect()
             if latest:
                 self._state = (int(latest[0]["commit"]), {t["name"]: t["path"] for t in latest[0]["tables"]})
             else:
