@@ -569,3 +569,8 @@ DEMO_RECOMMENDATIONS = f"""
 WITH demo_requests AS ({_DEMO_REQUESTS})
 SELECT CAST(request_id AS INTEGER) AS call, section, rank, movie_id, title, poster_url, score
 FROM ({ANSWER_REQUEST_LOG.replace("FROM rec_requests", "FROM demo_requests")})"""
+
+FACTOR_TABLES = _with(RATINGS_CTE) + """
+, train AS (SELECT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL)
+SELECT DISTINCT 'user' AS kind, user_id AS id, 20 AS rank FROM train
+UNION ALL SELECT DISTINCT 'movie', movie_id, 20 FROM train"""
