@@ -64,18 +64,19 @@ class Inputs:
         return self._once("items", lambda: item_ops.build_items(self.catalog, self.raw.movie_links))
 
     def decoded(self, kinds: tuple[str, ...] = ("movie", "user")) -> DataFrame:
-        """Decoded factor rows of the given kinds (both tables decoded once per job)."""
-        every = self._once("decoded", lambda: self._decode(("movie", "user")))
-        if set(kinds) == {"movie", "user"}:
-            return every
-        return every.where(F.col("kind").isin(*kinds))
+        """Decoded factor rows of the given kinds.
 
-    def _decode(self, kinds: tuple[str, ...]) -> DataFrame:
+        Each factor table is decoded at most once per job and only when a job
+        asks for it, so a movie-only job never parses the user factors.
+        """
+        sources = {"movie": ("movie_factors", "movie_id"), "user": ("user_factors", "user_id")}
         frames = []
-        if "movie" in kinds:
-            frames.append(model_ops.decode_factors(self.raw.movie_factors, "movie", "movie_id"))
-        if "user" in kinds:
-            frames.append(model_ops.decode_factors(self.raw.user_factors, "user", "user_id"))
+        for kind in ("movie", "user"):
+            if kind in kinds:
+                table, key = sources[kind]
+                frames.append(self._once(
+                    ("decoded", kind), lambda t=table, k=kind, c=key: model_ops.decode_factors(self.raw.read(t), k, c)
+                ))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
