@@ -15,6 +15,13 @@ vectors and each task holds at most two blocks, so memory per task is bounded
 by the block size, not by the data. Block counts come from one counting job
 over both inputs.
 
+When that counting job proves the candidate side small (rows times row size
+within ``broadcast_limit_bytes``), the candidates are broadcast instead and
+the queries are scored where they lie, with ``mapInPandas``: no query is
+shuffled or replicated, and each task walks the candidates in chunks of
+``block_rows`` while keeping a running top ``k`` per query, so its memory
+stays bounded by the chunk size too.
+
 Ordering is total and deterministic: score descending, then candidate id
 ascending. Null, NaN and infinite scores (zero or broken vectors) are dropped.
 """
@@ -29,8 +36,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_package_on_workers
+from ..sources.tables import spread_small_scan
 
 DEFAULT_BLOCK_ROWS = 2048
+# Largest candidate side, in estimated bytes, that is broadcast to every executor.
+DEFAULT_BROADCAST_LIMIT = 512 * 1024 * 1024
+# Estimated bytes per candidate row beyond its vector (id, filter columns).
+ROW_OVERHEAD_BYTES = 256
 
 RESULT_SCHEMA = "qid long, cid long, score double, k int"
 
@@ -152,6 +164,43 @@ def _block_top_k(q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bo
     )
 
 
+def _keep_top(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per query, the best ``k`` rows by score descending then candidate id."""
+    rows = rows.sort_values(["qid", "score", "cid"], ascending=[True, False, True], kind="stable")
+    rank = rows.groupby("qid", sort=False).cumcount() + 1
+    return rows[rank.to_numpy() <= rows["k"].to_numpy()]
+
+
+def _scan_candidates(batches, candidates: pd.DataFrame, metric: str, exclude_self: bool, block_rows: int):
+    """Top ``k`` for each query batch against all candidates, chunk by chunk."""
+    chunks = [candidates.iloc[i:i + block_rows] for i in range(0, len(candidates), block_rows)]
+    for pdf in batches:
+        for start in range(0, len(pdf), block_rows):
+            queries = pdf.iloc[start:start + block_rows]
+            best = None
+            for chunk in chunks:
+                part = _block_top_k(queries, chunk, metric, exclude_self)
+                best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
+            if best is None or best.empty:
+                continue
+            best = _keep_top(best)
+            rank = best.groupby("qid", sort=False).cumcount() + 1
+            yield pd.DataFrame({"qid": best["qid"].to_numpy(), "rank": rank.to_numpy().astype(np.int32),
+                                "cid": best["cid"].to_numpy(), "score": best["score"].to_numpy()})
+
+
+def _top_k_broadcast(q: DataFrame, c: DataFrame, metric: str, exclude_self: bool, block_rows: int) -> DataFrame:
+    """Score queries in place against a broadcast candidate table (size already checked)."""
+    spark = q.sparkSession
+    table = c.toPandas().sort_values("cid", kind="stable").reset_index(drop=True)
+    shared = spark.sparkContext.broadcast(table)
+
+    def run(batches):
+        return _scan_candidates(batches, shared.value, metric, exclude_self, block_rows)
+
+    return spread_small_scan(q).mapInPandas(run, "qid long, rank int, cid long, score double")
+
+
 def _block_ids(n: int) -> Column:
     """Array of block numbers ``0 .. n-1`` (long)."""
     return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
@@ -168,6 +217,7 @@ def top_k(
     metric: str = "cosine",
     exclude_self: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Exact top ``k`` candidates per query: ``qid, rank, cid, score``.
 
@@ -190,10 +240,19 @@ def top_k(
     c_cols = ["cid", "vec"] + [c for c in ("tokens", "genres", "year") if c in candidates.columns]
     c = candidates.select(*[F.col(c).alias(c) for c in c_cols])
 
-    sides = q.select(F.lit(0).alias("side")).unionByName(c.select(F.lit(1).alias("side")))
-    counts = {row["side"]: row["n"] for row in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_qb = _block_count(counts.get(0, 0), block_rows)
-    n_cb = _block_count(counts.get(1, 0), block_rows)
+    sides = q.select(F.lit(0).alias("side"), F.lit(0).alias("dim")).unionByName(
+        c.select(F.lit(1).alias("side"), F.size("vec").alias("dim"))
+    )
+    stats = {
+        row["side"]: (row["n"], row["dim"] or 0)
+        for row in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.max("dim").alias("dim")).collect()
+    }
+    n_q = stats.get(0, (0, 0))[0]
+    n_c, dim = stats.get(1, (0, 0))
+    if 0 < n_c and n_c * (8 * dim + ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes:
+        return _top_k_broadcast(q, c, metric, exclude_self, block_rows)
+    n_qb = _block_count(n_q, block_rows)
+    n_cb = _block_count(n_c, block_rows)
 
     q_blocks = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(n_qb).cast("long"))).withColumn(
         "cb", F.explode(_block_ids(n_cb))

@@ -98,13 +98,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a frame that has fewer partitions than the cluster has cores.
 
     A log written as one Parquet row group reads as a single task, which
-    leaves every core but one idle while the text is parsed. When the scan
-    has fewer partitions than the default parallelism, the rows are
-    rebalanced across the cores; a large log already splits into at least
-    that many partitions, and is left as it is.
+    leaves every core but one idle while the text is parsed; the same holds
+    for a small query table scored against broadcast candidates. When the
+    frame has fewer partitions than the default parallelism, its rows are
+    rebalanced across the cores; a large input already has at least that
+    many partitions and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

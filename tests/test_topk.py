@@ -56,7 +56,8 @@ def _random_vectors(rng, n, dim, start):
 
 @pytest.mark.parametrize("metric,exclude_self", [("cosine", True), ("dot", False)])
 @pytest.mark.parametrize("block_rows", [7, 1000])
-def test_matches_brute_force(spark, metric, exclude_self, block_rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**9])
+def test_matches_brute_force(spark, metric, exclude_self, block_rows, broadcast_limit):
     rng = random.Random(7)
     cand_rows = _random_vectors(rng, 60, 4, 1)
     genres = [None, ["a"], ["b"], ["a", "b"], [""]]
@@ -85,7 +86,9 @@ def test_matches_brute_force(spark, metric, exclude_self, block_rows):
         "cid long, vec array<double>, year int, genres array<string>, tokens array<string>",
     )
     got = {}
-    for r in top_k(qdf, cdf, "k", metric, exclude_self=exclude_self, block_rows=block_rows).collect():
+    scored = top_k(qdf, cdf, "k", metric, exclude_self=exclude_self, block_rows=block_rows,
+                   broadcast_limit_bytes=broadcast_limit)
+    for r in scored.collect():
         got.setdefault(r.qid, []).append((r.rank, r.cid, r.score))
     expected = _brute(queries, cands, metric, exclude_self)
     for qid, want in expected.items():
@@ -96,13 +99,18 @@ def test_matches_brute_force(spark, metric, exclude_self, block_rows):
             assert s == pytest.approx(w, rel=1e-9, abs=1e-12)
 
 
-def test_prefix_law(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**9])
+def test_prefix_law(spark, broadcast_limit):
     rng = random.Random(3)
     rows = _random_vectors(rng, 40, 3, 1)
     df = spark.createDataFrame([(r["id"], r["id"], r["vec"]) for r in rows], "qid long, subject long, vec array<double>")
     cands = df.selectExpr("qid as cid", "vec")
-    k3 = {(r.qid, r.rank): r.cid for r in top_k(df, cands, 3, "cosine", exclude_self=True, block_rows=9).collect()}
-    k4 = {(r.qid, r.rank): r.cid for r in top_k(df, cands, 4, "cosine", exclude_self=True, block_rows=9).collect()}
+
+    def ranks(k):
+        scored = top_k(df, cands, k, "cosine", exclude_self=True, block_rows=9, broadcast_limit_bytes=broadcast_limit)
+        return {(r.qid, r.rank): r.cid for r in scored.collect()}
+
+    k3, k4 = ranks(3), ranks(4)
     assert all(k4[key] == cid for key, cid in k3.items())
 
 
