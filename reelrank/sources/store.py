@@ -16,6 +16,7 @@ One writer per root is assumed; concurrent writers need an external lock.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +91,18 @@ class TableStore:
         return seq
 
     def publish(self, frames: dict[str, DataFrame]) -> dict[str, str]:
-        """Write each frame as a snapshot, then commit them all at once."""
-        paths = {name: self.write_snapshot(name, df) for name, df in frames.items()}
+        """Write each frame as a snapshot, then commit them all at once.
+
+        The snapshots are independent, so they are written as concurrent
+        Spark jobs; the commit waits for all of them, and a failed write
+        leaves the previous commit current.
+        """
+        if len(frames) == 1:
+            paths = {name: self.write_snapshot(name, df) for name, df in frames.items()}
+        else:
+            with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+                futures = {name: pool.submit(self.write_snapshot, name, df) for name, df in frames.items()}
+                paths = {name: future.result() for name, future in futures.items()}
         self.commit(paths)
         return paths
 
