@@ -12,11 +12,11 @@ global top ``k``.
 
 Shuffle volume is ``|Q| * n_candidate_blocks + |C| * n_query_blocks``
 vectors and each task holds at most two blocks, so memory per task is bounded
-by the block size, not by the data. Block counts come from one counting job
-over both inputs.
+by the block size, not by the data. Block counts come from counting both
+inputs.
 
-When that counting job proves the candidate side small (rows times row size
-within ``broadcast_limit_bytes``), the candidates are broadcast instead and
+When counting proves the candidate side small (rows times row size within
+``broadcast_limit_bytes``), the candidates are broadcast instead and
 the queries are scored where they lie, with ``mapInPandas``: no query is
 shuffled or replicated, and each task walks the candidates in chunks of
 ``block_rows`` while keeping a running top ``k`` per query, so its memory
@@ -240,17 +240,13 @@ def top_k(
     c_cols = ["cid", "vec"] + [c for c in ("tokens", "genres", "year") if c in candidates.columns]
     c = candidates.select(*[F.col(c).alias(c) for c in c_cols])
 
-    sides = q.select(F.lit(0).alias("side"), F.lit(0).alias("dim")).unionByName(
-        c.select(F.lit(1).alias("side"), F.size("vec").alias("dim"))
-    )
-    stats = {
-        row["side"]: (row["n"], row["dim"] or 0)
-        for row in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.max("dim").alias("dim")).collect()
-    }
-    n_q = stats.get(0, (0, 0))[0]
-    n_c, dim = stats.get(1, (0, 0))
+    # The candidate side decides the plan; the queries are counted only when
+    # they are to be blocked.
+    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
+    n_c, dim = stats["n"], stats["dim"] or 0
     if 0 < n_c and n_c * (8 * dim + ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes:
         return _top_k_broadcast(q, c, metric, exclude_self, block_rows)
+    n_q = q.count()
     n_qb = _block_count(n_q, block_rows)
     n_cb = _block_count(n_c, block_rows)
 
