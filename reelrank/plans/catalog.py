@@ -145,9 +145,5 @@ def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All typed ratings of each user named by a user request."""
     inp = Inputs(spark, data_dir)
-    users = (
-        inp.raw.rec_requests.where((F.col("kind") == "user") & F.col("user_id").isNotNull())
-        .select("user_id")
-        .distinct()
-    )
-    return inp.ratings.join(users, "user_id", "left_semi")
+    users = inp.raw.rec_requests.where((F.col("kind") == "user") & F.col("user_id").isNotNull()).select("user_id")
+    return inp.ratings_of(users)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import parse_int32
 from ..operators import items as item_ops
 from ..operators import models as model_ops
 from ..operators import ratings as rating_ops
@@ -53,6 +54,19 @@ class Inputs:
         """Typed ratings (rows of the log that parse)."""
         return rating_ops.conform_ratings(self.raw.rating_log)
 
+    def ratings_of(self, users: DataFrame) -> DataFrame:
+        """Typed ratings of the given users only (``users`` has ``user_id``).
+
+        The log is first cut to rows whose user id parses to one of the users,
+        a semi-join on that one parsed field, so the other fields are parsed
+        only for those rows. The rows kept are exactly the typed ratings of
+        those users.
+        """
+        wanted = users.select(F.col("user_id").alias("_wanted")).distinct()
+        raw = self.raw.rating_log
+        cut = raw.join(wanted, parse_int32(F.col("user_id")) == F.col("_wanted"), "left_semi")
+        return rating_ops.conform_ratings(cut)
+
     @property
     def catalog(self) -> DataFrame:
         """The catalogue scan tagged with each row's storage position."""

@@ -43,7 +43,9 @@ def _recommend(inp: Inputs, requests: DataFrame) -> DataFrame:
 def user_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user request's best-rated movies with title and external id."""
     inp = Inputs(spark, data_dir)
-    return rec_ops.user_top_rated(inp.raw.rec_requests, inp.ratings, inp.items)
+    requests = inp.raw.rec_requests
+    users = requests.where(F.col("kind") == "user").select("user_id")
+    return rec_ops.user_top_rated(requests, inp.ratings_of(users), inp.items)
 
 
 def _similar_report(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
@@ -69,7 +71,7 @@ def _user_report(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
     served = requests.where(F.col("kind") == "user").join(
         user_vecs.select(F.col("id").alias("user_id")), "user_id", "left_semi"
     )
-    history = rec_ops.user_top_rated(served, inp.ratings, inp.items).select(
+    history = rec_ops.user_top_rated(served, inp.ratings_of(served.select("user_id")), inp.items).select(
         "request_id", F.lit("history").alias("section"), "rank", "movie_id", "external_id",
         F.col("rating").alias("score"),
     )
