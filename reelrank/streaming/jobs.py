@@ -29,12 +29,17 @@ REQUEST_LATENESS = "3 days"
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over table ``name``: a folder of files, or one file."""
+    """A file stream over table ``name``.
+
+    A table is normally a folder of files, and new files arriving in it are
+    new input. A table kept as one local file is streamed by watching its
+    folder for that file name only.
+    """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path) or "://" in path and not path.endswith(".parquet"):
+    if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
