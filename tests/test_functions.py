@@ -155,3 +155,24 @@ def test_preview_rows_are_rows_of_the_typed_table(spark, sf001):
     typed = Counter(map(tuple, catalog.conform_ratings(spark, sf001).select("user_id", "movie_id", "rating").collect()))
     assert sum(rows.values()) == 7
     assert not rows - typed
+
+
+def test_csv_readers(spark, scratch):
+    import os
+
+    from reelrank.operators import ratings as ops
+    from reelrank.sources.tables import MOVIE_LINKS, read_csv_text, read_csv_typed
+
+    ratings_csv = os.path.join(scratch, "ratings.csv")
+    with open(ratings_csv, "w") as f:
+        f.write("user_id,movie_id,rating,timestamp\n1,10,4.0,1451606400\n 2,11,four,1451606400\n,12,3.5,\n")
+    raw = read_csv_text(spark, ratings_csv)
+    assert [t for _, t in raw.dtypes] == ["string"] * 4
+    assert ops.conform_ratings(raw).count() == 2
+    assert [r.reason for r in ops.rejected_ratings(raw).collect()] == ["rating"]
+
+    links_csv = os.path.join(scratch, "links.csv")
+    with open(links_csv, "w") as f:
+        f.write("movie_id,imdb_id,tmdb_id\n1,0000001,862\n2,0000002,\n")
+    links = read_csv_typed(spark, links_csv, MOVIE_LINKS).collect()
+    assert [(r.movie_id, r.tmdb_id) for r in links] == [(1, 862), (2, None)]
