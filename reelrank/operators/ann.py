@@ -107,7 +107,8 @@ def ivf_top_k(
     probes = min(lists, n_probe or max(1, math.ceil(lists * probe_fraction)))
 
     indexed = usable.select("cid", "vec", array_to_vector(index_vec).alias("features"))
-    model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="lst").fit(indexed)
+    model = KMeans(k=lists, seed=seed, maxIter=10, initMode="random", featuresCol="features",
+                   predictionCol="lst").fit(indexed)
     centroids = np.array([np.asarray(ctr) for ctr in model.clusterCenters()])
     assigned = model.transform(indexed).select("cid", "vec", F.col("lst").cast("long").alias("lst"))
 
