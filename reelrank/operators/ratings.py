@@ -105,3 +105,20 @@ def count_in_range(ratings: DataFrame, lo: dt.datetime, hi: dt.datetime) -> Data
 def preview(ratings: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` rows of a table, in no stated order (a spot check)."""
     return ratings.limit(n)
+
+
+def ratings_by_month(ratings: DataFrame) -> DataFrame:
+    """Per calendar month of ``rated_at`` (UTC wall clock): rating count, distinct users, mean rating.
+
+    Rows with no event time are left out. The distinct-user count is exact;
+    Spark plans it as an aggregate by (month, user) before the count, so a
+    month with one very active user is reduced before the shuffle.
+    """
+    dated = ratings.where(F.col("rated_at").isNotNull()).select(
+        F.year("rated_at").alias("year"), F.month("rated_at").alias("month"), "user_id", "rating"
+    )
+    return dated.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.countDistinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+    )

@@ -57,6 +57,11 @@ def count_ratings_in_range(
     return rating_ops.count_in_range(Inputs(spark, data_dir).ratings, lo, hi)
 
 
+def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings per calendar month: count, distinct users and mean rating."""
+    return rating_ops.ratings_by_month(Inputs(spark, data_dir).ratings)
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A few typed ratings, in no stated order."""
     return rating_ops.preview(Inputs(spark, data_dir).ratings, n)

@@ -574,3 +574,9 @@ FACTOR_TABLES = _with(RATINGS_CTE) + """
 , train AS (SELECT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL)
 SELECT DISTINCT 'user' AS kind, user_id AS id, 20 AS rank FROM train
 UNION ALL SELECT DISTINCT 'movie', movie_id, 20 FROM train"""
+
+
+RATINGS_BY_MONTH = _with(RATINGS_CTE) + """
+SELECT year(rated_at) AS year, month(rated_at) AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1, 2"""
