@@ -72,16 +72,12 @@ def _user_report(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
         user_vecs.select(F.col("id").alias("user_id")), "user_id", "left_semi"
     )
     history = rec_ops.user_top_rated(served, inp.ratings_of(served.select("user_id")), inp.items).select(
-        "request_id", F.lit("history").alias("section"), "rank", "movie_id", "external_id",
-        F.col("rating").alias("score"),
+        "request_id", F.lit("history").alias("section"), "rank", "movie_id", F.col("rating").alias("score")
     )
     recs = rec_ops.recommend_for_users(served, inp.items, inp.vectors("movie", both), user_vecs).select(
-        "request_id", F.lit("recommended").alias("section"), "rank", "movie_id", "external_id", "score"
-    )
-    rows = history.unionByName(recs)
-    titled = rows.drop("external_id").join(
-        inp.items.select("movie_id", "title", "external_id"), "movie_id", "left"
+        "request_id", F.lit("recommended").alias("section"), "rank", "movie_id", "score"
     )
+    titled = history.unionByName(recs).join(inp.items.select("movie_id", "title", "external_id"), "movie_id", "left")
     return item_ops.with_poster_urls(titled, inp.posters, prefix).select(
         "request_id", "section", "rank", "movie_id", "title", "poster_url", "score"
     )
