@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, lm_scoring, packing, simhash, token_counts
+from . import decontamination, language_id, line_dedup, lm_scoring, packing, paragraph_sketch, simhash, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +46,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraph sketches of every document and of its edited version, compared with each other."""
+    return paragraph_sketch.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in the packed training sequences."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -56,6 +61,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that is repeated, up to two edits, within or between documents."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold(5) == 0).alias("held_out"))
