@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import saved
+from .tables import saved, small_side
 
 MAX_EDITS = 2
 # Shorter lines are headings, list marks and brackets: they may repeat.
@@ -46,6 +46,8 @@ def edit_distance_within(a: str, b: str, most: int) -> str:
             'up', (t.left | ~(shiftright(t.d, 1) | t.right)) & {full}L,
             'down', shiftright(t.d, 1) & t.right,
             'low', t.low + if((t.d & {1 << (width - 1)}L) = 0, 1, 0)))[0]"""
+    # The result is at least ``low`` less the band's width: far apart lines are given up early.
+    column = f"if(s.low > {3 * most}, s, {column})"
     start = f"named_struct('up', {full ^ ((1 << most) - 1)}L, 'down', 0L, 'low', {most})"
     # From the band's last row back up to the last character of ``a``.
     rows = f"({(1 << (width - 1)) - 1}L & ~(shiftleft(1L, size({a}) - size({b}) + {most}) - 1))"
@@ -68,39 +70,64 @@ def _segment(length: str, number: int, parts: int) -> tuple[str, str]:
     return f"{before} + 1", size
 
 
-def _signatures(most: int, probe: bool) -> Column:
-    """Hashes of the segments of a line, or of the substrings that can equal one of a line no longer than it.
+def _moves(most: int, shorter: int) -> list[tuple[int, int]]:
+    """Segment numbers and how far their copies may have moved in a line that is longer by ``shorter``.
 
     A line at most ``most`` edits away keeps some segment whose place moved by no more than the edits
     before it and, from the other end, by no more than the edits after it.
     """
-    parts, found = most + 1, []
+    reach = lambda number: range(max(-number, shorter - most + number), min(number, shorter + most - number) + 1)
+    return [(number, move) for number in range(most + 1) for move in reach(number)]
+
+
+def _signatures(most: int, probe: bool) -> Column:
+    """Hashes of the segments of a line, or of the substrings that can equal one of a line no longer than it."""
+    found = []
     for shorter in range(most + 1 if probe else 1):
         length = f"(chars - {shorter})"
-        for number in range(parts):
-            start, size = _segment(length, number, parts)
-            after = most - number
-            moves = range(max(-number, shorter - after), min(number, shorter + after) + 1) if probe else (0,)
-            found += [f"xxhash64({length}, {number}, substr(line, {start} + {move}, {size}))" for move in moves]
+        for number, move in _moves(most, shorter) if probe else [(i, 0) for i in range(most + 1)]:
+            start, size = _segment(length, number, most + 1)
+            found.append(f"xxhash64({length}, {number}, substr(line, {start} + {move}, {size}))")
     return F.expr(f"array({', '.join(found)})")
 
 
+#: Letters that are frequent in European languages.
+COUNTED = "entaiorshl"
+
+
+def _letter_counts() -> Column:
+    """How often the counted letters occur in a line, in six bits each."""
+    counts = [f"shiftleft(cast((chars - length(replace(line, '{c}', ''))) & 63 as bigint), {6 * i})" for i, c in enumerate(COUNTED)]
+    return F.expr(" | ".join(counts))
+
+
+def _counts_differ(a: str, b: str) -> str:
+    """SQL for the sum of differences; an edit adds at most two."""
+    apart = lambda i: f"((((shiftright({a}, {6 * i}) & 63) - (shiftright({b}, {6 * i}) & 63) + 32) & 63) - 32)"
+    return " + ".join(f"abs{apart(i)}" for i in range(len(COUNTED)))
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs ``a``-``b`` of the ``line_id`` of different lines at most ``max_edits`` edits apart.
 
-    ``lines`` has ``line_id`` and ``line`` and may repeat lines.
+    ``lines`` has ``line_id`` and ``line``, each line once. Letter counts are compared within the join, so
+    many lines that share a segment but differ elsewhere make no pairs.
     """
-    sized = lines.withColumn("chars", F.length("line"))
+    sized = lines.withColumn("chars", F.length("line")).withColumn("letters", _letter_counts())
 
     def side(probe: bool, name: str) -> DataFrame:
-        keys = sized.select(F.explode(_signatures(max_edits, probe)).alias("signature"), F.col("line_id").alias(name))
-        return keys.distinct()
-
-    found = side(False, "a").join(side(True, "b"), "signature").where("a <> b")
+        signature = F.posexplode(_signatures(max_edits, probe)).alias(f"number_{name}", "signature")
+        return sized.select(signature, F.col("line_id").alias(name), F.col("letters").alias(f"letters_{name}"))
+
+    # The first substrings are for lines of the same length, which look each other up: once is enough.
+    alike = len(_moves(max_edits, 0))
+    once = f"if(number_b < {alike}, a < b, a <> b)"
+    apart = _counts_differ("letters_a", "letters_b")
+    found = side(False, "a").drop("number_a").join(side(True, "b"), "signature").where(f"{once} and {apart} <= {2 * max_edits}")
     pairs = saved(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    known = lines.join(asked, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
-    known = saved(known, "lines").select("line_id", F.split("line", "").alias("signs"))
+    asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
+    known = saved(lines.select("line_id", "line").join(small_side(asked), "line_id"), "lines")
+    known = known.select("line_id", F.split("line", "").alias("signs"))
     both = pairs.join(known.toDF("a", "signs_a"), "a").join(known.toDF("b", "signs_b"), "b")
     return both.where(edit_distance_within("signs_a", "signs_b", max_edits)).select("a", "b")
 
@@ -121,7 +148,12 @@ def repeated_lines(
     lines = _lines(docs.where("doc_id is not null"), least_chars)
     places = saved(lines.select("doc_id", "line_no", "line_id").distinct(), "line-places")
     numbers = places.groupBy("line_id").agg(F.count("*").alias("occurrences"), F.min(F.struct("doc_id", "line_no")).alias("place"))
-    pairs = saved(near_lines(lines.where(F.length("line") >= near_chars), max_edits), "near-lines")
+    numbers = saved(numbers, "line-numbers")
+    # Of equal lines the first one is compared.
+    repeated = small_side(numbers.where("occurrences > 1").select("line_id", "place"))
+    single = lines.where(F.length("line") >= near_chars).join(repeated, "line_id", "left")
+    single = single.where(F.col("place").isNull() | (F.struct("doc_id", "line_no") == F.col("place")))
+    pairs = saved(near_lines(single, max_edits), "near-lines")
     links = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count("*").alias("links"))
     classes = connected_components(pairs).toDF("line_id", "class_id")
     named = numbers.join(classes, "line_id", "left").join(links, "line_id", "left")

@@ -12,10 +12,12 @@ Everything is SQL over arrays, so a document is one row from its text to the res
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import saved, texts
+from .tables import saved, small_side, texts
 
 TABLES = 3
 SLOTS = 8
@@ -70,44 +72,65 @@ def peel(cells: str) -> str:
     return f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'number', 0), (s, r) -> {step}, s -> {done})"
 
 
-def differing_digests(a: str, b: str) -> str:
-    """SQL for how many digests only one of two arrays has, from their subtracted sketches.
+def differing_digests(a: str, b: str, cells: str | None = None) -> str:
+    """SQL for how many digests only one of two arrays has, from their subtracted sketches (``cells``).
 
     Works on a list of pairs: those whose difference cannot be peeled are dealt out to four pairs
     each by two bits of the digests, and tried again.
     """
-    tried = f"transform(s.open, t -> named_struct('a', t.a, 'b', t.b, 'number', {peel(subtract(sketch('t.a'), sketch('t.b')))}))"
+    cells = cells or subtract(sketch(a), sketch(b))
+    tried = f"transform(s.open, t -> named_struct('a', t.a, 'b', t.b, 'number', {peel('t.cells')}))"
     part = lambda side: f"filter(t.{side}, d -> (shiftrightunsigned(d, 2 * r) & 3) = k)"
-    dealt = f"""flatten(transform(filter(results, t -> t.number < 0), t -> transform(sequence(0, 3), k ->
-        named_struct('a', {part('a')}, 'b', {part('b')}))))"""
+    dealt = f"""transform(flatten(transform(filter(results, t -> t.number < 0), t -> transform(sequence(0, 3), k ->
+        named_struct('a', {part('a')}, 'b', {part('b')})))),
+        t -> named_struct('a', t.a, 'b', t.b, 'cells', {subtract(sketch('t.a'), sketch('t.b'))}))"""
     step = f"""if(size(s.open) = 0, s, transform(array({tried}), results -> named_struct('open', {dealt},
         'number', s.number + aggregate(results, 0, (n, t) -> n + greatest(t.number, 0))))[0])"""
-    return f"""aggregate(sequence(0, {RETRIES}), named_struct('open', array(named_struct('a', {a}, 'b', {b})), 'number', 0),
+    return f"""aggregate(sequence(0, {RETRIES}),
+        named_struct('open', array(named_struct('a', {a}, 'b', {b}, 'cells', {cells})), 'number', 0),
         (s, r) -> {step}, s -> s.number)"""
 
 
-def likeness(a: str, b: str) -> Column:
+def likeness(a: str, b: str, cells_a: str, cells_b: str) -> Column:
     """Share of the digests of two arrays that the other one has too: 1 for equal, also for two empty ones."""
     total = f"(size({a}) + size({b}))"
-    return F.expr(f"if({total} = 0, 1D, 1D - {differing_digests(a, b)} / {total})")
+    return F.expr(f"if({total} = 0, 1D, 1D - {differing_digests(a, b, subtract(cells_a, cells_b))} / {total})")
 
 
-def fingerprint(digests: str) -> Column:
-    """The sketch's cells in hexadecimal: 4 digits of the count, 16 of the digests, 8 of the checksums each."""
+def fingerprint(cells: str) -> Column:
+    """A sketch in hexadecimal: 4 digits of the count, 16 of the digests, 8 of the checksums for each cell."""
     cell = "lpad(hex(c.n & 65535), 4, '0'), lpad(hex(c.digest), 16, '0'), right(lpad(hex(c.check), 16, '0'), 8)"
-    return F.expr(f"lower(array_join(transform({sketch(digests)}, c -> concat({cell})), ''))")
-
-
-def next_ids(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``next_id``, the next larger one; after the largest comes the smallest."""
-    ranged = docs.where("doc_id is not null").select("doc_id").distinct().repartitionByRange("doc_id")
-    ranged = saved(ranged.withColumn("part", F.spark_partition_id()), "ids")
-    firsts = ranged.groupBy("part").agg(F.min("doc_id").alias("first_id"))
-    ahead = Window.orderBy("part")  # one row for each range
-    whole = ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = firsts.select("part", F.coalesce(F.lead("first_id").over(ahead), F.min("first_id").over(whole)).alias("after"))
-    own = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return ranged.withColumn("next_id", own).join(after, "part").select("doc_id", F.coalesce("next_id", "after").alias("next_id"))
+    return F.expr(f"lower(array_join(transform({cells}, c -> concat({cell})), ''))")
+
+
+def _ranges(docs: DataFrame) -> DataFrame:
+    """``part`` and ``first_id`` of ranges of ``doc_id`` with about equally many rows, one for each shuffle partition."""
+    ranged = docs.where("doc_id is not null").select("doc_id").repartitionByRange("doc_id")
+    firsts = ranged.groupBy(F.spark_partition_id().alias("range")).agg(F.min("doc_id").alias("first_id")).select("first_id")
+    firsts = firsts.distinct().withColumn("part", F.row_number().over(Window.orderBy("first_id")))
+    return saved(firsts, "ranges")
+
+
+def _part(firsts: list[int]) -> Column:
+    """Number of the range that holds ``doc_id``: among every so many first, then between two of these."""
+    step = math.isqrt(len(firsts)) + 1
+    known = lambda ids: f"array({', '.join(f'{i}L' for i in ids)})" if ids else "array(0L)"
+    coarse = f"greatest(size(filter({known(firsts[::step])}, x -> x <= doc_id)) - 1, 0) * {step}"
+    return F.expr(f"{coarse} + size(filter(slice({known(firsts)}, {coarse} + 1, {step}), x -> x <= doc_id))")
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``next_text``, that of the next row by ``doc_id`` and text; the first follows the last."""
+    rows, ranges = texts(docs), _ranges(docs)
+    firsts = [r.first_id for r in ranges.orderBy("first_id").select("first_id").toLocalIterator()]
+    order = Window.partitionBy("part").orderBy("doc_id", "text")
+    ahead = rows.withColumn("part", _part(firsts)).withColumn("next_text", F.lead("text").over(order))
+    # The last row of a range is followed by the first of the next one.
+    opening = rows.join(small_side(ranges), rows["doc_id"] == ranges["first_id"]).groupBy("part").agg(F.min("text").alias("opening"))
+    opening = opening.withColumn("part", F.when(F.col("part") == 1, len(firsts)).otherwise(F.col("part") - 1))
+    return ahead.join(opening, "part", "left").select(
+        "doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.coalesce("next_text", "opening")).alias("next_text")
+    )
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -115,15 +138,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The edited text has its last half replaced by as many characters from the start of the next document by
     ``doc_id``. Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. Null texts are empty ones. Of rows with the same ``doc_id``, which are
-    compared each, the smallest text stands for the next document; rows without one have no next document.
+    ``near_edited`` and ``near_next``. Null texts are empty ones. Rows with the same ``doc_id`` follow each
+    other by their texts; rows without one have no next document.
     """
-    rows = texts(docs)
-    following = rows.groupBy("doc_id").agg(F.min("text").alias("next_text")).withColumnRenamed("doc_id", "next_id")
-    paired = rows.join(next_ids(docs), "doc_id", "left").join(following, "next_id", "left")
     half = "(length(text) div 2)"
     edited = F.expr(f"concat(left(text, length(text) - {half}), left(coalesce(next_text, ''), {half}))")
-    digests = paired.withColumn("edited", edited).select(
+    digests = with_next_text(docs).withColumn("edited", edited).select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
@@ -131,12 +151,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         paragraph_digests("edited").alias("other"),
         paragraph_digests(F.coalesce("next_text", F.lit(""))).alias("following"),
     )
-    return digests.select(
+    names = ("own", "other", "following")
+    sketched = digests.withColumns({f"{name}_cells": F.expr(sketch(name)) for name in names})
+    return sketched.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint("own").alias("fingerprint"),
-        fingerprint("other").alias("edited_fingerprint"),
-        likeness("own", "other").alias("near_edited"),
-        likeness("own", "following").alias("near_next"),
+        fingerprint("own_cells").alias("fingerprint"),
+        fingerprint("other_cells").alias("edited_fingerprint"),
+        likeness("own", "other", "own_cells", "other_cells").alias("near_edited"),
+        likeness("own", "following", "own_cells", "following_cells").alias("near_next"),
     )

@@ -31,6 +31,11 @@ def parts_for(spark: SparkSession, amount: float, per_part: float) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_part))
 
 
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table with short rows, for broadcast if counting proves it small; else as it is."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
