@@ -4,7 +4,8 @@ All parsers first strip leading and trailing ASCII spaces (``trim`` removes
 only U+0020), then test the text against a regular expression before casting
 with ``try_cast``. The pattern test matters: Spark's own string-to-double
 cast also accepts Java spellings such as ``0x1p3`` or ``1.0d`` that are not
-decimal numbers. Every expression is JVM-side and stays inside whole-stage
+decimal numbers. The patterns end in ``\\z``: ``$`` would also match before a
+final newline. Every expression is JVM-side and stays inside whole-stage
 code generation.
 """
 
@@ -14,12 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-10 integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal number or a NaN spelling, in any case.
-FLOAT_TEXT = r"^(?i)([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan)$"
+FLOAT_TEXT = r"^(?i)([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan)\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

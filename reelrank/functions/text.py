@@ -18,7 +18,7 @@ DEFAULT_YEAR = 1970
 
 
 def _rtrim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r" +$", "")
+    return F.regexp_replace(c, r" +\z", "")
 
 
 def _ltrim_spaces(c: Column) -> Column:
@@ -54,8 +54,3 @@ def genre_list(genres: Column) -> Column:
 def word_tokens(text: Column) -> Column:
     """Lower-cased maximal runs of letters and digits; null for null text."""
     return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), F.lower)
-
-
-def has_token(text: Column, term: str) -> Column:
-    """True when the text holds ``term`` as a whole token, in any case."""
-    return F.array_contains(word_tokens(text), term.lower())

@@ -63,13 +63,3 @@ def dot(a: Column, b: Column, rank: int = RANK) -> Column:
     for i in range(1, rank):
         total = total + a[i] * b[i]
     return total
-
-
-def norm(a: Column, rank: int = RANK) -> Column:
-    """Euclidean length of a ``rank``-long array."""
-    return F.sqrt(dot(a, a, rank))
-
-
-def cosine(a: Column, b: Column, rank: int = RANK) -> Column:
-    """Cosine of two vectors; null when either has zero length."""
-    return F.try_divide(dot(a, b, rank), norm(a, rank) * norm(b, rank))

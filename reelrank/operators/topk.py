@@ -2,28 +2,20 @@
 
 Scoring every query vector against every candidate vector is the core of
 similar-item, similar-user and recommendation jobs. A row-level cross join
-would materialise queries x candidates rows and shuffle them; instead both
-sides are hashed into blocks of at most about ``block_rows`` vectors, and
-every (query block, candidate block) pair meets in one task
-(``cogroup().applyInPandas``). The task scores the pair as one matrix of
-dot products, applies the per-query filters as masks and emits only the top
-``k`` per query. A window then merges the per-block winners into the
-global top ``k``.
-
-Shuffle volume is ``|Q| * n_candidate_blocks + |C| * n_query_blocks``
-vectors and each task holds at most two blocks, so memory per task is bounded
-by the block size, not by the data. Block counts come from counting both
-inputs.
-
-When counting proves the candidate side small (rows times row size within
-``broadcast_limit_bytes``), the candidates are broadcast instead and
-the queries are scored where they lie, with ``mapInPandas``: no query is
-shuffled or replicated, and each task walks the candidates in chunks of
-``block_rows`` while keeping a running top ``k`` per query, so its memory
-stays bounded by the chunk size too.
+would materialise queries x candidates rows and shuffle them; instead the
+candidates are hashed into wide stripes and the queries into blocks, and every
+(query block, stripe) pair meets in one task (``cogroup().applyInPandas``).
+The task walks the stripe in chunks, scores each chunk as one matrix of dot
+products, applies the per-query filters as masks and keeps a running top ``k``
+per query. A window then merges the stripes' winners into the global top ``k``.
+
+A query is copied once per stripe and a candidate once per query block. Stripes
+and blocks have bounded sizes, so memory per task does not grow with the data; small inputs are
+dealt to as many blocks as the cluster has cores. Scores do not depend on how
+rows are dealt.
 
 Ordering is total and deterministic: score descending, then candidate id
-ascending. Null, NaN and infinite scores (zero or broken vectors) are dropped.
+ascending. Null and NaN scores (zero or broken vectors) are dropped.
 """
 
 from __future__ import annotations
@@ -35,20 +27,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_package_on_workers
-from ..sources.tables import spread_small_scan
+from ..session import ensure_package_on_workers, shared_root
 
+# Rows of one score matrix, on either side.
 DEFAULT_BLOCK_ROWS = 2048
-# Largest candidate side, in estimated bytes, that is broadcast to every executor.
-DEFAULT_BROADCAST_LIMIT = 512 * 1024 * 1024
-# Estimated bytes per candidate row beyond its vector (id, filter columns).
-ROW_OVERHEAD_BYTES = 256
+# Candidate vectors that one task holds, and queries that it answers.
+STRIPE_ROWS = 65536
+QUERY_ROWS = 16384
 
 RESULT_SCHEMA = "qid long, cid long, score double, k int"
 
 # Optional query columns that restrict candidates per query.
 QUERY_FILTERS = ("f_term", "f_genre", "f_min_year")
 
+_LARGEST = np.finfo(np.float64).max
+
 
 def _as_matrix(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values.to_numpy()])
@@ -77,6 +70,29 @@ def norms(v: np.ndarray) -> np.ndarray:
     return np.sqrt(acc)
 
 
+def shortlisted_scores(qv: np.ndarray, cv: np.ndarray, metric: str, size: int) -> np.ndarray:
+    """Exact scores of each query's ``size`` likeliest candidates; NaN elsewhere.
+
+    The likeliest are chosen by one single-precision matrix product, which costs a
+    fraction of the exact sums. Candidates whose rounded score is not a finite number are kept.
+    """
+    with np.errstate(all="ignore"):
+        rough = qv.astype(np.float32) @ cv.astype(np.float32).T
+        if metric == "cosine":
+            rough /= norms(cv).astype(np.float32)[None, :]
+    rough = np.where(np.isfinite(rough), rough, np.float32(np.inf))
+    cols = np.argpartition(-rough, size - 1, axis=1)[:, :size]
+    chosen = cv[cols]
+    exact = qv[:, 0, None] * chosen[:, :, 0]
+    for d in range(1, qv.shape[1]):
+        exact += qv[:, d, None] * chosen[:, :, d]
+    if metric == "cosine":
+        exact = exact / (norms(qv)[:, None] * norms(cv)[cols])
+    out = np.full(rough.shape, np.nan)
+    np.put_along_axis(out, cols, exact, axis=1)
+    return out
+
+
 def _membership(lists: pd.Series) -> list:
     return [None if v is None else set(v) for v in lists.to_numpy()]
 
@@ -115,51 +131,52 @@ def _filter_mask(q: pd.DataFrame, c: pd.DataFrame, exclude_self: bool) -> np.nda
     return mask
 
 
-def _block_top_k(q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool) -> pd.DataFrame:
-    """Top ``k`` candidates of one candidate block for each query of one block."""
-    empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
-                          "score": pd.Series([], dtype="float64"), "k": pd.Series([], dtype="int32")})
-    if q.empty or c.empty:
-        return empty
-    c = c.sort_values("cid", kind="stable").reset_index(drop=True)
+def _block_top_k(q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool, shortlist: int | None) -> pd.DataFrame:
+    """Top ``k`` candidates of one chunk, sorted by ``cid``, for each query of one block."""
     qv, cv = _as_matrix(q["vec"]), _as_matrix(c["vec"])
+    k = pd.to_numeric(q["k"]).to_numpy(dtype=np.int64)
+    # The query itself may take one place on the shortlist.
+    wanted = None if shortlist is None else max(shortlist, int(k.max(initial=0))) + 1
     with np.errstate(all="ignore"):
-        s = pairwise_dot(qv, cv)
-        if metric == "cosine":
-            s = s / (norms(qv)[:, None] * norms(cv)[None, :])
-    ok = np.isfinite(s)
+        if wanted is not None and wanted < len(c):
+            s = shortlisted_scores(qv, cv, metric, wanted)
+        else:
+            s = pairwise_dot(qv, cv)
+            if metric == "cosine":
+                s = s / (norms(qv)[:, None] * norms(cv)[None, :])
+    ok = ~np.isnan(s)
     mask = _filter_mask(q, c, exclude_self)
     if mask is not None:
         ok &= mask
-    s = np.where(ok, s, -np.inf)
-    k = pd.to_numeric(q["k"]).to_numpy(dtype=np.int64)
+    # Infinite scores count; pairs that are not allowed stand below all of them.
+    order_by = np.where(ok, np.clip(s, -_LARGEST, _LARGEST), -np.inf)
     kk = np.minimum(np.maximum(k, 0), ok.sum(axis=1))
     kmax = int(kk.max(initial=0))
-    if kmax == 0:
-        return empty
     n_q, n_c = s.shape
-    if kmax < n_c:
-        part = np.argpartition(-s, kmax - 1, axis=1)[:, :kmax]
-        thr = np.take_along_axis(s, part, axis=1).min(axis=1)[:, None]
-        above = s > thr
-        tied = s == thr
+    if kmax == 0:
+        chosen = np.zeros_like(ok)
+    elif kmax < n_c:
+        part = np.argpartition(-order_by, kmax - 1, axis=1)[:, :kmax]
+        thr = np.take_along_axis(order_by, part, axis=1).min(axis=1)[:, None]
+        above = order_by > thr
+        tied = order_by == thr
         room = kmax - above.sum(axis=1, keepdims=True)
         chosen = above | (tied & (np.cumsum(tied, axis=1) <= room))
     else:
         chosen = np.ones_like(ok)
     rows, cols = np.nonzero(chosen)
-    scores = s[rows, cols]
-    order = np.lexsort((cols, -scores, rows))
-    rows, cols, scores = rows[order], cols[order], scores[order]
+    order = np.lexsort((cols, -order_by[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
     first = np.searchsorted(rows, np.arange(n_q))
     rank = np.arange(len(rows)) - first[rows] + 1
-    keep = (rank <= kk[rows]) & np.isfinite(scores)
+    keep = (rank <= kk[rows]) & ok[rows, cols]
+    rows, cols = rows[keep], cols[keep]
     return pd.DataFrame(
         {
-            "qid": q["qid"].to_numpy(dtype=np.int64)[rows[keep]],
-            "cid": c["cid"].to_numpy(dtype=np.int64)[cols[keep]],
-            "score": scores[keep],
-            "k": k[rows[keep]].astype(np.int32),
+            "qid": q["qid"].to_numpy(dtype=np.int64)[rows],
+            "cid": c["cid"].to_numpy(dtype=np.int64)[cols],
+            "score": s[rows, cols],
+            "k": k[rows].astype(np.int32),
         }
     )
 
@@ -171,45 +188,28 @@ def _keep_top(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[rank.to_numpy() <= rows["k"].to_numpy()]
 
 
-def _scan_candidates(batches, candidates: pd.DataFrame, metric: str, exclude_self: bool, block_rows: int):
-    """Top ``k`` for each query batch against all candidates, chunk by chunk."""
-    chunks = [candidates.iloc[i:i + block_rows] for i in range(0, len(candidates), block_rows)]
-    for pdf in batches:
-        for start in range(0, len(pdf), block_rows):
-            queries = pdf.iloc[start:start + block_rows]
-            best = None
-            for chunk in chunks:
-                part = _block_top_k(queries, chunk, metric, exclude_self)
-                best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
-            if best is None or best.empty:
-                continue
-            best = _keep_top(best)
-            rank = best.groupby("qid", sort=False).cumcount() + 1
-            yield pd.DataFrame({"qid": best["qid"].to_numpy(), "rank": rank.to_numpy().astype(np.int32),
-                                "cid": best["cid"].to_numpy(), "score": best["score"].to_numpy()})
-
-
-def _top_k_broadcast(q: DataFrame, c: DataFrame, metric: str, exclude_self: bool, block_rows: int) -> DataFrame:
-    """Score queries in place against a broadcast candidate table (size already checked)."""
-    spark = q.sparkSession
-    table = c.toPandas().sort_values("cid", kind="stable").reset_index(drop=True)
-    shared = spark.sparkContext.broadcast(table)
-
-    def run(batches):
-        return _scan_candidates(batches, shared.value, metric, exclude_self, block_rows)
-
-    return spread_small_scan(q).mapInPandas(run, "qid long, rank int, cid long, score double")
+def _stripe_top_k(
+    q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool, block_rows: int, shortlist: int | None
+) -> pd.DataFrame:
+    """Top ``k`` of one stripe for each query of one block, chunk by chunk."""
+    found = [pd.DataFrame({"qid": np.array([], np.int64), "cid": np.array([], np.int64), "score": np.array([], np.float64),
+                           "k": np.array([], np.int32)})]
+    c = c.sort_values("cid", kind="stable").reset_index(drop=True)
+    for start in range(0, len(q) if len(c) else 0, block_rows):
+        queries = q.iloc[start:start + block_rows]
+        best = None
+        for at in range(0, len(c), block_rows):
+            part = _block_top_k(queries, c.iloc[at:at + block_rows], metric, exclude_self, shortlist)
+            best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
+        found.append(best)
+    return pd.concat(found, ignore_index=True)
 
 
-def _block_ids(n: int) -> Column:
+def _numbers(n: int) -> Column:
     """Array of block numbers ``0 .. n-1`` (long)."""
     return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
 
 
-def _block_count(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -217,9 +217,10 @@ def top_k(
     metric: str = "cosine",
     exclude_self: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+    stripe_rows: int = STRIPE_ROWS,
+    shortlist: int | None = None,
 ) -> DataFrame:
-    """Exact top ``k`` candidates per query: ``qid, rank, cid, score``.
+    """Top ``k`` candidates per query: ``qid, rank, cid, score``.
 
     ``queries`` has ``qid`` (unique long) and ``vec`` (array<double>), plus
     ``subject`` when ``exclude_self`` (a candidate with ``cid == subject`` is
@@ -229,36 +230,39 @@ def top_k(
     ``genres`` and ``year`` when those filters are used. ``k`` is a number
     for all queries or the name of an int query column. ``metric`` is
     ``"cosine"`` or ``"dot"``.
+
+    The result is exact unless ``shortlist`` is given: then only so many
+    candidates of each chunk of ``block_rows``, chosen in single precision, are scored.
+    Returned scores are exact either way. Filters need the exact form.
     """
     if metric not in ("cosine", "dot"):
         raise ValueError(f"unknown metric {metric!r}")
-    ensure_package_on_workers(queries.sparkSession)
+    spark = queries.sparkSession
+    ensure_package_on_workers(spark)
     k_col: Column = F.lit(int(k)) if isinstance(k, int) else F.col(k)
-    q_cols = ["qid", "vec"] + (["subject"] if exclude_self else []) + [c for c in QUERY_FILTERS if c in queries.columns]
-    # Fresh aliases keep the two sides apart when both derive from one frame.
-    q = queries.select(*[F.col(c).alias(c) for c in q_cols], k_col.cast("int").alias("k"))
-    c_cols = ["cid", "vec"] + [c for c in ("tokens", "genres", "year") if c in candidates.columns]
-    c = candidates.select(*[F.col(c).alias(c) for c in c_cols])
-
-    # The candidate side decides the plan; the queries are counted only when
-    # they are to be blocked.
-    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
-    n_c, dim = stats["n"], stats["dim"] or 0
-    if 0 < n_c and n_c * (8 * dim + ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes:
-        return _top_k_broadcast(q, c, metric, exclude_self, block_rows)
+    filters = [c for c in QUERY_FILTERS if c in queries.columns]
+    if filters and shortlist is not None:
+        raise ValueError("a shortlist is chosen without regard to filters")
+    q_cols = ["qid", "vec"] + (["subject"] if exclude_self else []) + filters
+    c_cols = ["cid", "vec"] + [c for c in ("tokens", "genres", "year") if filters and c in candidates.columns]
+    shared_root(spark)
+    # Both sides are counted and then read: stored, what they derive from runs once.
+    q = queries.select(*[F.col(c).alias(c) for c in q_cols], k_col.cast("int").alias("k")).checkpoint()
+    c = candidates.select(*[F.col(c).alias(c) for c in c_cols]).checkpoint()
     n_q = q.count()
-    n_qb = _block_count(n_q, block_rows)
-    n_cb = _block_count(n_c, block_rows)
+    cores = spark.sparkContext.defaultParallelism
+    stripes = max(1, math.ceil(c.count() / stripe_rows))
+    blocks = max(1, math.ceil(n_q / QUERY_ROWS), min(cores, math.ceil(n_q / 64)))
 
-    q_blocks = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(n_qb).cast("long"))).withColumn(
-        "cb", F.explode(_block_ids(n_cb))
+    q_blocks = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(blocks).cast("long"))).withColumn(
+        "cb", F.explode(_numbers(stripes))
     )
-    c_blocks = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(n_cb).cast("long"))).withColumn(
-        "qb", F.explode(_block_ids(n_qb))
+    c_blocks = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(stripes).cast("long"))).withColumn(
+        "qb", F.explode(_numbers(blocks))
     )
 
     def score(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_k(qpdf, cpdf, metric, exclude_self)
+        return _stripe_top_k(qpdf, cpdf, metric, exclude_self, block_rows, shortlist)
 
     partial = (
         q_blocks.groupBy("qb", "cb")
@@ -267,6 +271,4 @@ def top_k(
     )
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w))
-    if isinstance(k, int):
-        return ranked.where(F.col("rank") <= int(k)).select("qid", "rank", "cid", "score")
     return ranked.where(F.col("rank") <= F.col("k")).select("qid", "rank", "cid", "score")

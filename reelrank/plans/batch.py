@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ann
 from ..operators import items as item_ops
 from ..operators import recommend as rec_ops
+from ..operators.topk import top_k
 from .inputs import Inputs, open_store
 
 BOTH = ("movie", "user")
+# Candidates of each chunk that the approximate jobs score exactly.
+SHORTLIST = 16
 
 
 def similar_movies_all(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -128,25 +130,23 @@ def _user_pages(spark: SparkSession, data_dir: str, k: int, prefix: str) -> Data
     )
 
 
-def approx_similar_movies_all(
-    spark: SparkSession, data_dir: str, k: int = 10, n_lists: int | None = None, n_probe: int | None = None
-) -> DataFrame:
+def approx_similar_movies_all(spark: SparkSession, data_dir: str, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
     """Approximate ``k`` nearest items by cosine for every item with a vector.
 
-    Scores are exact; recall is traded for probing only part of the k-means
-    lists (see :mod:`reelrank.operators.ann`).
+    Scores are exact; what may be missed is an item that single precision keeps off the
+    ``shortlist`` (see :func:`reelrank.operators.topk.top_k`).
     """
     inp = Inputs(spark, data_dir)
     vecs = inp.items.select("movie_id").join(inp.vectors("movie").withColumnRenamed("id", "movie_id"), "movie_id")
     queries = vecs.select(F.col("movie_id").alias("qid"), F.col("movie_id").alias("subject"), F.col("factor").alias("vec"))
     cands = vecs.select(F.col("movie_id").alias("cid"), F.col("factor").alias("vec"))
-    return ann.ivf_top_k(queries, cands, k, "cosine", exclude_self=True, n_lists=n_lists, n_probe=n_probe).select(
+    return top_k(queries, cands, k, "cosine", exclude_self=True, shortlist=shortlist).select(
         F.col("qid").alias("query_movie_id"), "rank", F.col("cid").alias("movie_id"), "score"
     )
 
 
 def approx_recommend_for_all_users(
-    spark: SparkSession, data_dir: str, k: int = 10, n_lists: int | None = None, n_probe: int | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, shortlist: int = SHORTLIST
 ) -> DataFrame:
     """Approximate ``k`` best items by predicted rating for every user with a vector."""
     inp = Inputs(spark, data_dir)
@@ -155,6 +155,6 @@ def approx_recommend_for_all_users(
     )
     cands = movies.select(F.col("movie_id").alias("cid"), F.col("factor").alias("vec"))
     queries = inp.vectors("user", BOTH).select(F.col("id").alias("qid"), F.col("factor").alias("vec"))
-    return ann.ivf_top_k(queries, cands, k, "dot", n_lists=n_lists, n_probe=n_probe).select(
+    return top_k(queries, cands, k, "dot", shortlist=shortlist).select(
         F.col("qid").alias("user_id"), "rank", F.col("cid").alias("movie_id"), "score"
     )

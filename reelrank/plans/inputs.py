@@ -10,7 +10,7 @@ executor does not force a recomputation from the raw tables.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ from ..sources.store import TableStore
 from ..sources.tables import RawTables
 
 
+# Factor table and id column of each kind of entity.
+FACTOR_TABLES = {"movie": ("movie_factors", "movie_id"), "user": ("user_factors", "user_id")}
+
+
 def open_store(spark: SparkSession, warehouse: str | None, purpose: str) -> TableStore:
     """The table store at ``warehouse``, or a fresh one under the shared root."""
     return TableStore(spark, warehouse or fresh_folder(spark, purpose))
@@ -38,6 +42,7 @@ class Inputs:
         self.raw = RawTables(spark, data_dir)
         self.materialize = materialize
         self._frames: dict[object, DataFrame] = {}
+        self._by_user: DataFrame | None = None
 
     def _once(self, key: object, build) -> DataFrame:
         """Build a frame once per instance, checkpointed when materialising."""
@@ -63,10 +68,21 @@ class Inputs:
         those users.
         """
         wanted = users.select(F.col("user_id").alias("_wanted")).distinct()
+        if self._by_user is not None:
+            return self._by_user.join(wanted, F.col("user_id") == F.col("_wanted"), "left_semi")
         raw = self.raw.rating_log
         cut = raw.join(wanted, parse_int32(F.col("user_id")) == F.col("_wanted"), "left_semi")
         return rating_ops.conform_ratings(cut)
 
+    def store_by_user(self) -> None:
+        """Write the typed ratings once, sorted by user, for many calls of :meth:`ratings_of`.
+
+        Later calls read the row groups that hold their users instead of parsing the log again.
+        """
+        folder = fresh_folder(self.spark, "ratings-by-user")
+        self.ratings.repartitionByRange("user_id").sortWithinPartitions("user_id").write.parquet(folder)
+        self._by_user = self.spark.read.parquet(folder)
+
     @property
     def catalog(self) -> DataFrame:
         """The catalogue scan tagged with each row's storage position."""
@@ -83,11 +99,10 @@ class Inputs:
         Each factor table is decoded at most once per job and only when a job
         asks for it, so a movie-only job never parses the user factors.
         """
-        sources = {"movie": ("movie_factors", "movie_id"), "user": ("user_factors", "user_id")}
         frames = []
         for kind in ("movie", "user"):
             if kind in kinds:
-                table, key = sources[kind]
+                table, key = FACTOR_TABLES[kind]
                 frames.append(self._once(
                     ("decoded", kind), lambda t=table, k=kind, c=key: model_ops.decode_factors(self.raw.read(t), k, c)
                 ))
@@ -96,18 +111,33 @@ class Inputs:
             out = out.unionByName(f)
         return out
 
+    def _current_of(self, kind: str, kinds: tuple[str, ...]) -> DataFrame:
+        """Valid factors of one kind; only the current run's rows are decoded and kept."""
+        runs = reduce(DataFrame.unionByName, [
+            self.raw.read(FACTOR_TABLES[k][0]).select(
+                "version", model_ops.parse_run_time(F.col("trained_at")).alias("trained_at")
+            )
+            for k in kinds
+        ])
+        table, key = FACTOR_TABLES[kind]
+
+        def build() -> DataFrame:
+            rows = self.raw.read(table).join(F.broadcast(model_ops.current_version(runs)), "version", "left_semi")
+            return model_ops.decode_factors(rows, kind, key).where("valid").drop("valid")
+
+        return self._once(("current", kind, kinds), build)
+
     def current(self, kinds: tuple[str, ...] = ("movie", "user")) -> DataFrame:
         """Valid factors of the current run, the run chosen over the given kinds."""
-        return model_ops.current_factors(self.decoded(kinds))
+        return reduce(DataFrame.unionByName, [self._current_of(kind, kinds) for kind in kinds])
 
     def vectors(self, kind: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
         """``id, factor`` of current valid vectors of one kind.
 
         The current run is chosen over the factor tables ``kinds`` (default:
-        ``kind`` only). The rows come from the once-decoded factor tables.
+        ``kind`` only).
         """
-        kinds = kinds or (kind,)
-        return self.current(kinds).where(F.col("kind") == kind).select("id", "factor")
+        return self._current_of(kind, kinds or (kind,)).select("id", "factor")
 
     @cached_property
     def posters(self) -> DataFrame:

@@ -91,10 +91,6 @@ def user_recs_report(spark: SparkSession, data_dir: str, prefix: str = item_ops.
 
 def answer_rows(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
     """Report rows for every distinct request: similar lists, histories and recommendations."""
-    return _answers(inp, requests, prefix)
-
-
-def _answers(inp: Inputs, requests: DataFrame, prefix: str) -> DataFrame:
     similar = _similar_report(inp, requests, prefix).select(
         "request_id", F.lit("similar").alias("kind"), F.lit("similar").alias("section"), "rank", "movie_id",
         "title", "poster_url", "score",
@@ -117,7 +113,9 @@ def answer_request_log(
     inp = Inputs(spark, data_dir)
     store = TableStore(spark, warehouse or fresh_folder(spark, "answers"))
     requests = inp.raw.rec_requests
-    answers_path = store.write_snapshot("answers", _answers(inp, requests, prefix))
+    answered = answer_rows(inp, requests, prefix)
+    clustered = answered.repartitionByRange("request_id").sortWithinPartitions("request_id", "section", "rank")
+    answers_path = store.write_snapshot("answers", clustered)
     answers = spark.read.parquet(answers_path)
     unanswered_path = store.write_snapshot("unanswered_requests", unanswered_reasons(inp, requests, answers))
     store.commit({"answers": answers_path, "unanswered_requests": unanswered_path})
@@ -133,28 +131,29 @@ def unanswered_reasons(inp: Inputs, requests: DataFrame, answers: DataFrame) ->
     movie_vecs = inp.vectors("movie").select(F.col("id").alias("movie_id"), F.lit(True).alias("_mvec"))
     known_users = inp.raw.user_factors.select("user_id").distinct().withColumn("_user", F.lit(True))
     user_vecs = inp.vectors("user", both).select(F.col("id").alias("user_id"), F.lit(True).alias("_uvec"))
-    tagged = (
-        missing.join(items, "movie_id", "left")
-        .join(movie_vecs, "movie_id", "left")
-        .join(known_users, "user_id", "left")
-        .join(user_vecs, "user_id", "left")
-    )
-    similar = F.col("kind") == "similar"
-    known = F.when(similar, F.col("_item").isNotNull()).otherwise(F.col("_user").isNotNull())
-    has_vec = F.when(similar, F.col("_mvec").isNotNull()).otherwise(F.col("_uvec").isNotNull())
-    reason = F.when(~known, "unknown_subject").when(~has_vec, "no_factor").otherwise("empty")
-    return tagged.select("request_id", "kind", reason.alias("reason"))
+    # Each kind joins on its own subject: the other one is null in all its rows.
+    similar = missing.where(F.col("kind") == "similar").join(items, "movie_id", "left").join(movie_vecs, "movie_id", "left")
+    users = missing.where(F.col("kind") != "similar").join(known_users, "user_id", "left").join(user_vecs, "user_id", "left")
+
+    def why(rows: DataFrame, known: str, has_vec: str) -> DataFrame:
+        reason = F.when(F.col(known).isNull(), "unknown_subject").when(F.col(has_vec).isNull(), "no_factor").otherwise("empty")
+        return rows.select("request_id", "kind", reason.alias("reason"))
+
+    return why(similar, "_item", "_mvec").unionByName(why(users, "_user", "_uvec"))
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests that get no answer rows, with the reason."""
     inp = Inputs(spark, data_dir)
-    return unanswered_reasons(inp, inp.raw.rec_requests, _answers(inp, inp.raw.rec_requests, item_ops.POSTER_PREFIX))
+    return unanswered_reasons(inp, inp.raw.rec_requests, answer_rows(inp, inp.raw.rec_requests, item_ops.POSTER_PREFIX))
 
 
 def demo_recommendations(
     spark: SparkSession,
     data_dir: str,
+    movie_a: int | None = None,
+    movie_b: int | None = None,
+    user: int | None = None,
     term: str = "garden",
     genre: str = "children",
     year: int = 2012,
@@ -162,11 +161,11 @@ def demo_recommendations(
 ) -> DataFrame:
     """Five demonstration lists of five as one result.
 
-    Call 1: movies like the most-rated movie with a vector; call 2: the same
-    without titles holding ``term``; call 3: movies like the smallest movie id
-    with a vector, in ``genre``; call 4: history and recommendations for the
-    user with the most ratings; call 5: the same, released in ``year`` or later.
-    The subjects are chosen by aggregates over the data, inside the plan.
+    Call 1: movies like ``movie_a``; call 2: the same without titles holding
+    ``term``; call 3: movies like ``movie_b``, in ``genre``; call 4: history and
+    recommendations for ``user``; call 5: the same, released in ``year`` or later.
+    Subjects that are not given are the most-rated movie with a vector, the smallest
+    movie id with one, and the user with a vector and the most ratings.
     """
     inp = Inputs(spark, data_dir)
     both = ("movie", "user")
@@ -176,12 +175,13 @@ def demo_recommendations(
     )
     rated_movies = movies.join(counts_m, "movie_id", "left").fillna(0, ["n"])
     pick = rated_movies.agg(
-        F.max_by("movie_id", F.struct(F.col("n"), -F.col("movie_id"))).alias("movie_a"),
-        F.min("movie_id").alias("movie_b"),
-    )
+        F.coalesce(F.lit(movie_a), F.max_by("movie_id", F.struct(F.col("n"), -F.col("movie_id")))).alias("movie_a"),
+        F.coalesce(F.lit(movie_b), F.min("movie_id")).alias("movie_b"),
+    ).checkpoint()  # one row that every call below reads
     counts_u = inp.ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     users = inp.vectors("user", both).select(F.col("id").alias("user_id")).join(counts_u, "user_id", "left").fillna(0, ["n"])
-    pick_u = users.agg(F.max_by("user_id", F.struct(F.col("n"), -F.col("user_id"))).alias("user"))
+    most_rating = F.max_by("user_id", F.struct(F.col("n"), -F.col("user_id")))
+    pick_u = users.agg(F.coalesce(F.lit(user), most_rating).alias("user")).checkpoint()
 
     def request(call: int, kind: str, subject_col, *, term_=None, genre_=None, year_=None, source=None):
         return source.select(
@@ -203,7 +203,7 @@ def demo_recommendations(
         .unionByName(request(4, "user", F.col("user"), source=pick_u))
         .unionByName(request(5, "user", F.col("user"), year_=year, source=pick_u))
     )
-    answers = _answers(inp, reqs, prefix)
+    answers = answer_rows(inp, reqs, prefix)
     return answers.select(
         F.col("request_id").cast("int").alias("call"), "section", "rank", "movie_id", "title", "poster_url", "score"
     )

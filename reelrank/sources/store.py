@@ -38,15 +38,6 @@ class TableStore:
     def _log_path(self) -> str:
         return f"{self.root}/{LOG}"
 
-    def commits(self) -> DataFrame:
-        """All visible commit records: ``commit, tables`` (array of name, path)."""
-        try:
-            return self.spark.read.schema("tables array<struct<name:string,path:string>>, commit long").json(
-                self._log_path()
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], "tables array<struct<name:string,path:string>>, commit long")
-
     def _latest(self) -> tuple[int, dict[str, str]]:
         """Number and table paths of the latest visible commit (-1 and {} before any)."""
         if self._state is None:
@@ -64,10 +55,6 @@ class TableStore:
                 self._state = (-1, {})
         return self._state
 
-    def refresh(self) -> None:
-        """Forget the cached state, so the next read sees other writers' commits."""
-        self._state = None
-
     def current(self) -> dict[str, str]:
         """Snapshot path of every table in the latest commit (empty before any)."""
         return dict(self._latest()[1])
@@ -86,7 +73,15 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(sorted(state.items()),)], "tables array<struct<name:string,path:string>>"
         )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._log_path()}/commit={seq}")
+        while True:
+            try:
+                record.coalesce(1).write.mode("errorifexists").json(f"{self._log_path()}/commit={seq}")
+                break
+            except AnalysisException as e:
+                # A writer that died within a commit left the folder without a record.
+                if e.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                seq += 1
         self._state = (seq, state)
         return seq
 

@@ -91,6 +91,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Scans of fewer partitions (about 1 GB at Spark's default size) may be rebalanced.
+FEW_PARTITIONS = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir`` (a Parquet file or folder)."""
@@ -101,14 +104,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a frame that has fewer partitions than the cluster has cores.
 
     A log written as one Parquet row group reads as a single task, which
-    leaves every core but one idle while the text is parsed; the same holds
-    for a small query table scored against broadcast candidates. When the
-    frame has fewer partitions than the default parallelism, its rows are
-    rebalanced across the cores; a large input already has at least that
-    many partitions and is left as it is.
+    leaves every core but one idle while the text is parsed. ``df`` must be a plain
+    scan. When it has fewer partitions than the cluster has cores, and so few that
+    moving them is cheap, its rows are rebalanced across the cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_PARTITIONS):
         return df.repartition(cores)
     return df
 

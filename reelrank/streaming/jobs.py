@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import ratings as rating_ops
 from ..plans import serving
@@ -23,9 +24,8 @@ from ..plans.inputs import Inputs
 from ..session import fresh_folder
 from ..sources.tables import REC_REQUESTS, RATING_LOG, table_path
 
-# Requests may arrive up to two days after their time; one more day of slack
-# keeps a late first delivery above the watermark.
-REQUEST_LATENESS = "3 days"
+# Most files that one micro-batch reads: the first batch is not the whole backlog.
+FILES_PER_BATCH = 1000
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -44,32 +44,22 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, schema, max_fil
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def utc_instant(wall_clock):
-    """The instant of a zone-free UTC wall-clock time, as a TIMESTAMP.
-
-    Watermarks need a TIMESTAMP; building it from the fields with an explicit
-    'UTC' zone keeps it independent of the session time zone.
-    """
-    secs = F.second(wall_clock).cast("decimal(8,6)")
-    return F.make_timestamp(
-        F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock),
-        F.hour(wall_clock), F.minute(wall_clock), secs, F.lit("UTC"),
-    )
-
-
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
-def read_batched(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All committed batches of a batch-partitioned table (empty before the first)."""
+def read_batched(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """The batches of a batch-partitioned table, all or those ``before`` one (empty before the first)."""
     try:
-        return spark.read.parquet(table_dir).drop("batch")
-    except Exception:
+        rows = spark.read.parquet(table_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str, warehouse: str, max_files: int | None = None) -> None:
+def ingest_ratings(spark: SparkSession, data_dir: str, warehouse: str, max_files: int = FILES_PER_BATCH) -> None:
     """Run the rating-log ingest until all available input is processed.
 
     Rows that parse go to ``<warehouse>/ratings``; the others go with their
@@ -80,12 +70,8 @@ def ingest_ratings(spark: SparkSession, data_dir: str, warehouse: str, max_files
     rejected_dir = f"{warehouse}/rejected_ratings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            _write_batch(rating_ops.conform_ratings(rows), ratings_dir, batch_id)
-            _write_batch(rating_ops.rejected_ratings(rows), rejected_dir, batch_id)
-        finally:
-            rows.unpersist()
+        _write_batch(rating_ops.conform_ratings(batch), ratings_dir, batch_id)
+        _write_batch(rating_ops.rejected_ratings(batch), rejected_dir, batch_id)
 
     query = (
         stream_source(spark, data_dir, "rating_log", RATING_LOG, max_files)
@@ -104,36 +90,29 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     return read_batched(spark, f"{warehouse}/ratings", "user_id long, movie_id long, rating double, rated_at timestamp_ntz")
 
 
-def answer_requests(spark: SparkSession, data_dir: str, warehouse: str, max_files: int | None = None) -> None:
+def answer_requests(spark: SparkSession, data_dir: str, warehouse: str, max_files: int = FILES_PER_BATCH) -> None:
     """Answer requests as they arrive, each distinct request exactly once.
 
-    Redeliveries are dropped by ``dropDuplicatesWithinWatermark`` on the
-    request id, whose state lives in the streaming checkpoint; items,
-    vectors, ratings and posters are static inputs prepared once.
+    A request is new unless an earlier batch answered it or recorded it as unanswered, so no
+    request is dropped for coming late. Items, vectors and posters are prepared once, and the
+    ratings are stored by user before the stream starts.
     """
     inp = Inputs(spark, data_dir)
+    inp.store_by_user()
     results_dir = f"{warehouse}/answers"
     unanswered_dir = f"{warehouse}/unanswered_requests"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.persist()
-        try:
-            answers = serving.answer_rows(inp, requests, serving.item_ops.POSTER_PREFIX)
-            _write_batch(answers, results_dir, batch_id)
-            _write_batch(serving.unanswered_reasons(inp, requests, spark.read.parquet(f"{results_dir}/batch={batch_id}")),
-                         unanswered_dir, batch_id)
-        finally:
-            requests.unpersist()
-
-    stream = (
-        stream_source(spark, data_dir, "rec_requests", REC_REQUESTS, max_files)
-        .withColumn("event_time", utc_instant(F.col("requested_at")))
-        .withWatermark("event_time", REQUEST_LATENESS)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("event_time")
-    )
+        done = [read_batched(spark, d, "request_id long", batch_id).select("request_id") for d in (results_dir, unanswered_dir)]
+        new = batch.dropDuplicates(["request_id"]).join(done[0].union(done[1]), "request_id", "left_anti")
+        requests = new.select(*batch.columns).checkpoint()
+        _write_batch(serving.answer_rows(inp, requests, serving.item_ops.POSTER_PREFIX), results_dir, batch_id)
+        answers = spark.read.parquet(f"{results_dir}/batch={batch_id}")
+        _write_batch(serving.unanswered_reasons(inp, requests, answers), unanswered_dir, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream_source(spark, data_dir, "rec_requests", REC_REQUESTS, max_files)
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{warehouse}/_checkpoints/request_answers")
         .trigger(availableNow=True)
         .start()

@@ -176,3 +176,13 @@ def test_csv_readers(spark, scratch):
         f.write("movie_id,imdb_id,tmdb_id\n1,0000001,862\n2,0000002,\n")
     links = read_csv_typed(spark, links_csv, MOVIE_LINKS).collect()
     assert [(r.movie_id, r.tmdb_id) for r in links] == [(1, 862), (2, None)]
+
+
+def test_a_final_newline_is_not_part_of_a_number_or_trimmed(spark):
+    from reelrank.functions.parsing import parse_epoch_seconds, parse_finite_double, parse_float_text, parse_int32
+    from reelrank.functions.text import title_and_year
+
+    text = F.lit("1\n")
+    parsed = [f(text) for f in (parse_int32, parse_finite_double, parse_epoch_seconds, parse_float_text)]
+    assert list(spark.range(1).select(*parsed).first()) == [None] * 4
+    assert spark.range(1).select(title_and_year(F.lit("Alpha \n(1995)"))[0]).first()[0] == "Alpha \n"

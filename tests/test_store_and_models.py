@@ -154,3 +154,14 @@ def test_published_users_satisfy_the_law(spark, sf0001, scratch, name):
         assert np.allclose(u, users[uid], rtol=1e-3, atol=1e-4)
         checked += 1
     assert checked > 0
+
+
+def test_commit_after_a_writer_died_within_one(spark, scratch):
+    import os
+
+    from reelrank.sources.store import TableStore
+
+    TableStore(spark, scratch).publish({"t": spark.range(1)})
+    os.makedirs(f"{scratch}/_log/commit=1")
+    TableStore(spark, scratch).publish({"t": spark.range(5)})
+    assert TableStore(spark, scratch).read("t").count() == 5

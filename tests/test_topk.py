@@ -56,8 +56,8 @@ def _random_vectors(rng, n, dim, start):
 
 @pytest.mark.parametrize("metric,exclude_self", [("cosine", True), ("dot", False)])
 @pytest.mark.parametrize("block_rows", [7, 1000])
-@pytest.mark.parametrize("broadcast_limit", [0, 10**9])
-def test_matches_brute_force(spark, metric, exclude_self, block_rows, broadcast_limit):
+@pytest.mark.parametrize("stripe_rows", [11, 10**6])
+def test_matches_brute_force(spark, metric, exclude_self, block_rows, stripe_rows):
     rng = random.Random(7)
     cand_rows = _random_vectors(rng, 60, 4, 1)
     genres = [None, ["a"], ["b"], ["a", "b"], [""]]
@@ -87,7 +87,7 @@ def test_matches_brute_force(spark, metric, exclude_self, block_rows, broadcast_
     )
     got = {}
     scored = top_k(qdf, cdf, "k", metric, exclude_self=exclude_self, block_rows=block_rows,
-                   broadcast_limit_bytes=broadcast_limit)
+                   stripe_rows=stripe_rows)
     for r in scored.collect():
         got.setdefault(r.qid, []).append((r.rank, r.cid, r.score))
     expected = _brute(queries, cands, metric, exclude_self)
@@ -99,15 +99,15 @@ def test_matches_brute_force(spark, metric, exclude_self, block_rows, broadcast_
             assert s == pytest.approx(w, rel=1e-9, abs=1e-12)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**9])
-def test_prefix_law(spark, broadcast_limit):
+@pytest.mark.parametrize("stripe_rows", [11, 10**6])
+def test_prefix_law(spark, stripe_rows):
     rng = random.Random(3)
     rows = _random_vectors(rng, 40, 3, 1)
     df = spark.createDataFrame([(r["id"], r["id"], r["vec"]) for r in rows], "qid long, subject long, vec array<double>")
     cands = df.selectExpr("qid as cid", "vec")
 
     def ranks(k):
-        scored = top_k(df, cands, k, "cosine", exclude_self=True, block_rows=9, broadcast_limit_bytes=broadcast_limit)
+        scored = top_k(df, cands, k, "cosine", exclude_self=True, block_rows=9, stripe_rows=stripe_rows)
         return {(r.qid, r.rank): r.cid for r in scored.collect()}
 
     k3, k4 = ranks(3), ranks(4)
@@ -124,3 +124,21 @@ def test_cosine_ignores_positive_scaling(spark):
     a = [(r.cid, round(r.score, 9)) for r in top_k(q, base, 10, "cosine", exclude_self=True).orderBy("rank").collect()]
     b = [(r.cid, round(r.score, 9)) for r in top_k(q, scaled, 10, "cosine", exclude_self=True).orderBy("rank").collect()]
     assert a == b
+
+
+def test_infinite_scores_rank_first_and_last(spark):
+    q = spark.createDataFrame([(1, [1e200, 1.0])], "qid long, vec array<double>")
+    c = spark.createDataFrame(
+        [(1, [1e200, 0.0]), (2, [-1e200, 0.0]), (3, [0.0, 5.0]), (4, [float("nan"), 0.0]), (5, [0.0, 0.0])], "cid long, vec array<double>"
+    )
+    got = top_k(q, c, 10, "dot").orderBy("rank").collect()
+    assert [(r.cid, r.score) for r in got] == [(1, math.inf), (3, 5.0), (5, 0.0), (2, -math.inf)]
+
+
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_shortlist_of_few_candidates_and_zero_vectors(spark, metric):
+    c = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 1.0])], "cid long, vec array<double>")
+    q = c.select("cid", "vec").toDF("qid", "vec")
+    for cands in (c, c.where("cid = 2"), c.where("cid = 1"), c.where("cid = 0")):
+        exact = top_k(q, cands, 10, metric).collect()
+        assert sorted(top_k(q, cands, 10, metric, shortlist=1).collect()) == sorted(exact)
