@@ -19,17 +19,19 @@ POSTER_PREFIX = "https://images.example/t/p/w500"
 STORAGE_POS = "storage_pos"
 
 
-def with_storage_order(scan: DataFrame) -> DataFrame:
-    """Tag each row of a Parquet scan with its storage position.
+def with_storage_order(scan: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Tag each row of a file scan with its storage position.
 
-    ``storage_pos`` is ``(file_path, row_index)``: files in name order, rows
-    in file order. It must be applied directly to a file scan, whose hidden
-    ``_metadata`` column carries both values.
+    ``storage_pos`` orders files by name and rows as they stand in the file. It must
+    be applied directly to a file scan, whose hidden ``_metadata`` column tells the
+    file and, for Parquet, the row. Text files have no row numbers: there the
+    part of the file that a task reads comes first, then the order in which it reads.
     """
-    return scan.withColumn(
-        STORAGE_POS,
-        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
-    )
+    file = F.col("_metadata.file_path").alias("file")
+    if file_format == "parquet":
+        return scan.withColumn(STORAGE_POS, F.struct(file, F.col("_metadata.row_index").alias("row")))
+    block = F.col("_metadata.file_block_start").alias("block")
+    return scan.withColumn(STORAGE_POS, F.struct(file, block, F.monotonically_increasing_id().alias("row")))
 
 
 def parse_titles(catalog: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:

@@ -36,10 +36,10 @@ def open_store(spark: SparkSession, warehouse: str | None, purpose: str) -> Tabl
 class Inputs:
     """The raw tables of ``data_dir`` and the standard frames derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, file_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, file_format)
         self.materialize = materialize
         self._frames: dict[object, DataFrame] = {}
         self._by_user: DataFrame | None = None
@@ -86,7 +86,7 @@ class Inputs:
     @property
     def catalog(self) -> DataFrame:
         """The catalogue scan tagged with each row's storage position."""
-        return item_ops.with_storage_order(self.raw.movie_catalog)
+        return item_ops.with_storage_order(self.raw.movie_catalog, self.raw.file_format)
 
     @property
     def items(self) -> DataFrame:

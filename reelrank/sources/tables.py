@@ -95,9 +95,9 @@ TABLE_NAMES = tuple(SCHEMAS)
 FEW_PARTITIONS = 8
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir`` (a Parquet file or folder)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Location of table ``name`` under ``data_dir`` (a file or folder named for its format)."""
+    return os.path.join(data_dir, f"{name}.{file_format}")
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
@@ -128,9 +128,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one raw table, stored as ``parquet`` or header ``csv``, with its declared schema.
+
+    The columns of a CSV file are taken in the schema's order, whatever its header calls them.
+    """
+    path = table_path(data_dir, name, file_format)
+    if file_format == "csv":
+        return read_csv_typed(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class RawTables:
@@ -140,12 +146,13 @@ class RawTables:
     runs, and Catalyst prunes every scan to the columns a job uses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
+        self.file_format = file_format
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self.file_format)
 
     @property
     def rating_log(self) -> DataFrame:
