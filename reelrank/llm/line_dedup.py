@@ -91,20 +91,36 @@ def _signatures(most: int, probe: bool) -> Column:
     return F.expr(f"array({', '.join(found)})")
 
 
-#: Letters that are frequent in European languages.
-COUNTED = "entaiorshl"
+#: What is counted in a line, for a first comparison: frequent letters alone, rare ones together.
+COUNTED = [*"etaoinshrdlcumwfgypb", "vkjxqz"]
+# The lowest of the three bits of each count.
+LOW_BITS = sum(1 << (3 * i) for i in range(len(COUNTED)))
 
 
-def _letter_counts() -> Column:
-    """How often the counted letters occur in a line, in six bits each."""
-    counts = [f"shiftleft(cast((chars - length(replace(line, '{c}', ''))) & 63 as bigint), {6 * i})" for i, c in enumerate(COUNTED)]
-    return F.expr(" | ".join(counts))
+def _with_letter_counts(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``line`` and ``letters``: how often the counted letters occur, modulo eight, in three bits each.
+
+    Letters are taken away one after another, frequent ones first, so each step reads a shorter rest.
+    """
+    rests = lines.select("line_id", "line", F.replace("line", F.lit(" "), F.lit("")).alias("rest0"))
+    counts, taken = [], 0
+    for i, letters in enumerate(COUNTED):
+        before = taken
+        for letter in letters:
+            taken += 1
+            rests = rests.withColumn(f"rest{taken}", F.replace(f"rest{taken - 1}", F.lit(letter), F.lit("")))
+        counts.append(f"shiftleft(cast((octet_length(rest{before}) - octet_length(rest{taken})) & 7 as bigint), {3 * i})")
+    return rests.select("line_id", "line", F.expr(" | ".join(counts)).alias("letters"))
 
 
-def _counts_differ(a: str, b: str) -> str:
-    """SQL for the sum of differences; an edit adds at most two."""
-    apart = lambda i: f"((((shiftright({a}, {6 * i}) & 63) - (shiftright({b}, {6 * i}) & 63) + 32) & 63) - 32)"
-    return " + ".join(f"abs{apart(i)}" for i in range(len(COUNTED)))
+def _counts_within(a: str, b: str, most: int) -> str:
+    """SQL for whether the letter counts differ by ``most`` at most in total.
+
+    Which counts are odd is compared first, in one step.
+    """
+    less = lambda x, y, i: f"((shiftright({x}, {3 * i}) & 7) - (shiftright({y}, {3 * i}) & 7)) & 7"
+    apart = " + ".join(f"least({less(a, b, i)}, {less(b, a, i)})" for i in range(len(COUNTED)))
+    return f"bit_count(({a} ^ {b}) & {LOW_BITS}L) <= {most} and {apart} <= {most}"
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -113,7 +129,7 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     ``lines`` has ``line_id`` and ``line``, each line once. Letter counts are compared within the join, so
     many lines that share a segment but differ elsewhere make no pairs.
     """
-    sized = lines.withColumn("chars", F.length("line")).withColumn("letters", _letter_counts())
+    sized = saved(_with_letter_counts(lines), "counted-lines").withColumn("chars", F.length("line"))
 
     def side(probe: bool, name: str) -> DataFrame:
         signature = F.posexplode(_signatures(max_edits, probe)).alias(f"number_{name}", "signature")
@@ -122,11 +138,12 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     # The first substrings are for lines of the same length, which look each other up: once is enough.
     alike = len(_moves(max_edits, 0))
     once = f"if(number_b < {alike}, a < b, a <> b)"
-    apart = _counts_differ("letters_a", "letters_b")
-    found = side(False, "a").drop("number_a").join(side(True, "b"), "signature").where(f"{once} and {apart} <= {2 * max_edits}")
+    # An edit takes one letter away, adds one, or both.
+    alike_letters = _counts_within("letters_a", "letters_b", 2 * max_edits)
+    found = side(False, "a").drop("number_a").join(side(True, "b"), "signature").where(f"{once} and {alike_letters}")
     pairs = saved(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
-    known = saved(lines.select("line_id", "line").join(small_side(asked), "line_id"), "lines")
+    known = saved(sized.select("line_id", "line").join(small_side(asked), "line_id"), "lines")
     known = known.select("line_id", F.split("line", "").alias("signs"))
     both = pairs.join(known.toDF("a", "signs_a"), "a").join(known.toDF("b", "signs_b"), "b")
     return both.where(edit_distance_within("signs_a", "signs_b", max_edits)).select("a", "b")
