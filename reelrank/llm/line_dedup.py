@@ -16,9 +16,9 @@ from .components import connected_components
 from .tables import saved, small_side
 
 MAX_EDITS = 2
-# Shorter lines are headings, list marks and brackets: they may repeat.
+# Where lines are dropped, shorter ones may repeat: they are headings, list marks and brackets.
 LEAST_CHARS = 10
-# From this length on, lines a few edits apart say the same.
+# Where lines are dropped, they are so from this length on if a few edits apart: then they say the same.
 NEAR_CHARS = 40
 
 
@@ -60,7 +60,8 @@ def edit_distance_within(a: str, b: str, most: int) -> str:
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
     rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.withColumn("line", F.trim("line")).where(F.length("line") >= least_chars).withColumn("line_id", F.xxhash64("line"))
+    filled = (F.length("line") >= least_chars) & F.col("line").rlike(r"\S")
+    return rows.withColumn("line", F.trim("line")).where(filled).withColumn("line_id", F.xxhash64("line"))
 
 
 def _segment(length: str, number: int, parts: int) -> tuple[str, str]:
@@ -149,16 +150,14 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return both.where(edit_distance_within("signs_a", "signs_b", max_edits)).select("a", "b")
 
 
-def repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS, near_chars: int = NEAR_CHARS
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars: int = 1, near_chars: int = 1) -> DataFrame:
     """Every line that occurs more than once, in any document: one row for each occurrence.
 
     Columns: ``doc_id``, ``line_no`` (from 0), ``class_id`` (equal for lines that are linked),
     ``occurrences`` (lines in the class), ``links`` (different lines at most ``max_edits`` edits away)
     and ``first``, true for the one to keep: the smallest ``doc_id``, then ``line_no``. Spaces around a
-    line do not count. Lines under ``least_chars`` characters are left alone, and those under
-    ``near_chars`` are only compared for equality. Null and empty texts have no lines; rows
+    line do not count, and blank lines are none. Lines of every length are compared, unless ``least_chars``
+    leaves shorter ones alone or ``near_chars`` has them compared for equality only. Null and empty texts have no lines; rows
     without a ``doc_id`` are left out, and rows that share one are one document. Lines are told
     apart by 64-bit hashes: among a billion different ones, one pair is confused with a chance of 3%.
     """
@@ -188,10 +187,11 @@ def repeated_lines(
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` without the later occurrences of repeated lines; documents that lose all their lines go.
 
-    Documents that had no text before stay as they are. All columns stay; ``n_chars``, if there, counts
+    Lines under ``LEAST_CHARS`` characters stay, and those under ``NEAR_CHARS`` go only if they are equal to
+    an earlier one. Documents that had no text before stay as they are. All columns stay; ``n_chars``, if there, counts
     the text that is left.
     """
-    repeats = repeated_lines(docs, max_edits).where("not first")
+    repeats = repeated_lines(docs, max_edits, LEAST_CHARS, NEAR_CHARS).where("not first")
     dropped = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
     kept = "array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_dropped, i)), '\n')"
     rows = docs.join(dropped, "doc_id", "left").withColumn("text", F.expr(f"if(_dropped is null, text, {kept})"))

@@ -254,10 +254,9 @@ def test_repeated_lines_match_all_pairs(documents):
                 place = rng.randrange(len(line))
                 line[place : place + rng.randint(0, 1)] = rng.choice(["", "z"])
             own.append("".join(line))
-        rows.append((i, "\n".join([*own, "short", "a heading of mine" if i % 2 else "x"])))
+        short = "".join(rng.choices("abc", k=rng.randrange(1, 8)))
+        rows.append((i, "\n".join([*own, "short", "a heading of mine" if i % 2 else "x", short, f"a heading, of mine{'!' * (i % 5)}"])))
     places = {(d, n, s.strip(" ")) for d, t in rows if d is not None for n, s in enumerate((t or "").split("\n"))}
-    places = {p for p in places if len(p[2]) >= line_dedup.LEAST_CHARS}
-    texts = sorted({p[2] for p in places})
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -267,16 +266,23 @@ def test_repeated_lines_match_all_pairs(documents):
                 row.append(min(old[j] + 1, row[-1] + 1, old[j - 1] + (x != y)))
         return row[-1]
 
-    near = [t for t in texts if line_dedup.NEAR_CHARS <= len(t) < 1000]
-    close = [(a, b) for a in near for b in near if a < b and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2]
-    root = _roots([*close, *((t, t) for t in texts)])
-    links = collections.Counter(t for pair in close for t in pair)
-    members = collections.defaultdict(list)
-    for d, n, t in places:
-        members[root[t]].append((d, n))
-    want = {(d, n, len(members[root[t]]), links[t], min(members[root[t]]) == (d, n)) for d, n, t in places if len(members[root[t]]) > 1}
+    filled = {p[2] for p in places if p[2].strip() and len(p[2]) < 1000}
+    alike = [(a, b) for a in filled for b in filled if a < b and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2]
+
+    def expected(least_chars, near_chars):
+        compared = {p for p in places if len(p[2]) >= least_chars and p[2].strip()}
+        texts = sorted({p[2] for p in compared})
+        close = [(a, b) for a, b in alike if min(len(a), len(b)) >= near_chars]
+        root = _roots([*close, *((t, t) for t in texts)])
+        links = collections.Counter(t for pair in close for t in pair)
+        members = collections.defaultdict(list)
+        for d, n, t in compared:
+            members[root[t]].append((d, n))
+        return {(d, n, len(members[root[t]]), links[t], min(members[root[t]]) == (d, n)) for d, n, t in compared if len(members[root[t]]) > 1}
+
     got = line_dedup.repeated_lines(documents(rows)).collect()
-    assert {(r.doc_id, r.line_no, r.occurrences, r.links, r["first"]) for r in got} == want
+    assert {(r.doc_id, r.line_no, r.occurrences, r.links, r["first"]) for r in got} == expected(1, 1)
+    want = expected(line_dedup.LEAST_CHARS, line_dedup.NEAR_CHARS)
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
     later = {(d, n) for d, n, *_, first in want if not first}
     for doc_id, text in rows:
