@@ -24,9 +24,9 @@ SLOTS = 8
 ROUNDS = 8
 # Four sketches for one, so often: room for 4 ** 16 times a sketch's paragraphs.
 RETRIES = 16
-#: Paragraphs end with a line; long ones also after a sentence, at every second one or so. The
-#: rule sees the neighbouring signs alone, so an edit moves no other end.
-PARAGRAPH_END = r"\n|(?<=[a-m][.!?]) "
+#: Paragraphs end with a line and with a sentence, also one that ends in a quote or bracket. The rule
+#: sees the neighbouring signs alone, so an edit moves no other end.
+PARAGRAPH_END = r"""\n| (?<=[.!?…]["')\]»”’]? )|(?<=[。！？])"""
 _CELL = "struct<n: int, digest: bigint, check: int>"
 
 

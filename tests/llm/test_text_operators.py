@@ -312,6 +312,9 @@ def test_edited_texts_and_next_documents(documents):
     rng = random.Random(11)
     rows = [(7, None), (-3, ""), (9, "Äpfel. Birnen."), (2**60, "one line\nanother line\nthird")]
     rows += [(i * 3 + 100, "\n".join(" ".join(_words(rng, 5)) for _ in range(8))) for i in range(40)]
+    # On one line, with sentences that end in all kinds of signs.
+    for i, end in enumerate(["n.", "z!", "K?", "7.", "é.", "a.", 'o."', "y!)", "。"]):
+        rows.append((i + 1000, (end + " ").join(" ".join(_words(rng, 5)) for _ in range(8)) + end))
     got = {r.doc_id: r for r in paragraph_sketch.compare_with_edits(documents(rows)).collect()}
     ordered = sorted(rows)
     for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
