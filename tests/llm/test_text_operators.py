@@ -379,3 +379,28 @@ def test_licences_are_matched_and_inherited(spark):
         None: (None, "none", None),
         "ab/q.txt": (None, "none", None),
     }
+
+
+def test_full_licence_texts_and_headers_are_matched(spark):
+    texts = {name: wordings[-1] for name, wordings in license_scan.standard_templates().items()}
+    bsd = texts["BSD-3-Clause"][texts["BSD-3-Clause"].index("Redistribution") :]
+    mit = texts["MIT"][texts["MIT"].index("Permission") :]
+    # Made-up holders and files.
+    held = "Copyright (c) 2020, Jane Doe."
+    commented = "\n".join(f" * {line}".rstrip() for line in f"{held}\n\n{mit}".split("\n"))
+    rows = {
+        "a/LICENSE": (f"{held}\nAll rights reserved.\n\n{bsd}", "BSD-3-Clause"),
+        "a/b.c": ("int x;", "BSD-3-Clause"),
+        "b/LICENSE": (f"{held} All rights reserved.\n\n{bsd}", "BSD-3-Clause"),
+        "c/x.c": (f"/*\n{commented}\n */\n\nint main() {{ return 0; }}", "MIT"),
+        "c/y.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
+        "c/z.py": ("# SPDX-License-Identifier: Apache-2.0\nx = 1", "Apache-2.0"),
+        "c/g.py": ("# SPDX-License-Identifier: GPL-2.0-only\nx = 1", "GPL-2.0"),
+        "c/r.py": (f"# {held}\n# All rights reserved.\nx = 1", "All rights reserved"),
+        "d/COPYING": (texts["LGPL-3.0"], "LGPL-3.0"),
+        "e/COPYING": (texts["GPL-3.0"], "GPL-3.0"),
+        "f/LICENSE": (mit, "MIT"),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in rows.items()], "path string, text string")
+    got = {r.path: r.license for r in license_scan.scan_licenses(files, license_scan.templates_table(spark)).collect()}
+    assert got == {path: name for path, (_, name) in rows.items()}
