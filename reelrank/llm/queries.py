@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, line_dedup, lm_scoring, packing, paragraph_sketch, simhash, token_counts
+from ..session import fresh_folder
+from . import (
+    decontamination,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    packing,
+    paragraph_sketch,
+    simhash,
+    token_counts,
+    token_shards,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +82,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold(5) == 0).alias("held_out"))
     model = language_id.train(docs.where(~F.col("held_out")))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the shards written for them."""
+    folder = fresh_folder(spark, "token-shards")
+    shards = token_shards.write_shards(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    return token_shards.read_documents(shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
