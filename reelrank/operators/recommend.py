@@ -22,6 +22,8 @@ from ..functions.text import word_tokens
 from .topk import DEFAULT_BLOCK_ROWS, top_k
 
 DEFAULT_K = 10
+# Stands for the movie of requests that name none; ids have 32 bits.
+NO_MOVIE = -(1 << 62)
 SIGNATURE_FILTERS = ("f_term", "f_genre", "f_min_year")
 
 
@@ -138,6 +140,38 @@ def recommend_for_users(
     )
 
 
+def movie_popularity(ratings: DataFrame) -> DataFrame:
+    """``movie_id, n_users``: distinct users who rated each movie; ratings without a number do not count.
+
+    Spark first reduces the ratings to distinct pairs within each task, so the most rated movie is no hot key.
+    """
+    usable = ratings.where("user_id is not null and movie_id is not null and rating is not null")
+    return usable.select("movie_id", "user_id").distinct().groupBy("movie_id").agg(F.count("*").alias("n_users"))
+
+
+def popular_movies(
+    rec_requests: DataFrame, items: DataFrame, popularity: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """The most widely rated movies that pass each request's filters, without any model.
+
+    Returns ``request_id, kind, rank, movie_id, n_users``. The query movie of a 'similar' request is left out.
+    Requests that agree in movie and filters share one list; the user does not matter.
+    """
+    # Popularity is a vector of length one: the scorer ranks and filters it like any other.
+    cands = movie_candidates(
+        items, popularity.select(F.col("movie_id").alias("id"), F.array(F.col("n_users").cast("double")).alias("factor"))
+    )
+    asked = rec_requests.dropDuplicates(["request_id"]).withColumn(
+        "_left_out", F.coalesce(F.when(F.col("kind") == "similar", F.col("movie_id")), F.lit(NO_MOVIE))
+    )
+    reqs = _request_signatures(asked, "_left_out", F.coalesce(F.col("num"), F.lit(DEFAULT_K)), True)
+    one = reqs.select(F.col("subject").alias("id"), F.array(F.lit(1.0)).alias("factor")).distinct()
+    scored = _score_requests(reqs, one, cands, "dot", True, True, block_rows)
+    return scored.join(asked.select("request_id", "kind"), "request_id").select(
+        "request_id", "kind", "rank", F.col("cid").alias("movie_id"), F.col("score").cast("bigint").alias("n_users")
+    )
+
+
 def _history_order() -> list[Column]:
     return [F.col("rating").desc(), F.col("movie_id").asc(), F.col("rated_at").desc()]
 
@@ -243,6 +277,24 @@ def recommend_for_all_users(
     )
 
 
+def compare_lists(users: DataFrame, current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per user of ``users``, how two lists of movies (``user_id, rank, movie_id``) differ as sets.
+
+    Returns ``user_id, n_kept, n_new, n_dropped, same_first``; a user may lack either list.
+    """
+    now = current.select("user_id", "movie_id", F.col("rank").alias("now"))
+    then = previous.select("user_id", "movie_id", F.col("rank").alias("then"))
+    both = now.join(then, ["user_id", "movie_id"], "full")
+    counts = both.groupBy("user_id").agg(
+        F.count_if(F.col("now").isNotNull() & F.col("then").isNotNull()).alias("n_kept"),
+        F.count_if(F.col("then").isNull()).alias("n_new"),
+        F.count_if(F.col("now").isNull()).alias("n_dropped"),
+        F.coalesce(F.bool_or((F.col("now") == 1) & (F.col("then") == 1)), F.lit(False)).alias("same_first"),
+    )
+    none = {"n_kept": 0, "n_new": 0, "n_dropped": 0, "same_first": False}
+    return users.join(counts, "user_id", "left").fillna(none)
+
+
 def user_top_rated_all(ratings: DataFrame, items: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """For every user in the ratings, the ``k`` best-rated movies with titles."""
     return (

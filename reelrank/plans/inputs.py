@@ -36,10 +36,17 @@ def open_store(spark: SparkSession, warehouse: str | None, purpose: str) -> Tabl
 class Inputs:
     """The raw tables of ``data_dir`` and the standard frames derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        materialize: bool = True,
+        file_format: str = "parquet",
+        paths: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables(spark, data_dir, file_format)
+        self.raw = RawTables(spark, data_dir, file_format, paths)
         self.materialize = materialize
         self._frames: dict[object, DataFrame] = {}
         self._by_user: DataFrame | None = None

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import dot
+from ..operators import fold_in
 from ..operators import models as model_ops
+from ..operators import recommend as rec_ops
+from ..operators.training import AlsParams, training_rows
 from .inputs import Inputs, open_store
 
 DEFAULT_RUN_VERSION = "run-2025-01"
@@ -128,3 +131,51 @@ def predict_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(movies, "movie_id")
         .select("user_id", "movie_id", "rating", "rated_at", dot(F.col("u"), F.col("m")).alias("prediction"))
     )
+
+
+def recommend_for_new_users(
+    spark: SparkSession, data_dir: str, k: int = 10, reg: float = AlsParams.reg_param, warehouse: str | None = None
+) -> DataFrame:
+    """Serve the users that the current model run lacks: ``k`` movies each, from vectors made of their ratings.
+
+    New users have ratings but no usable vector in the current run. Their vectors are published into the
+    ``users`` table under the run's version and time; all other rows of it stay as they are. Where the
+    warehouse has no users yet, those of the current run are stored first. New users none of whose rated movies has a vector
+    get no rows and are written to ``unserved_users``. Returns ``user_id, rank, movie_id, title, score``.
+    """
+    inp = Inputs(spark, data_dir)
+    both = ("movie", "user")
+    movies = fold_in.finite_vectors(inp.vectors("movie", both))
+    known = fold_in.finite_vectors(inp.vectors("user", both)).select(F.col("id").alias("user_id"))
+    ratings = training_rows(inp.ratings).join(known, "user_id", "left_anti").checkpoint()
+    vectors = fold_in.fold_in_users(ratings, movies, reg).checkpoint()
+
+    store = open_store(spark, warehouse, "new-users")
+    run = inp.current().agg(F.max(F.struct("trained_at", "version")).alias("run")).select("run.*")
+    models = model_ops.models_by_key(vectors.crossJoin(F.broadcast(run)), "user_id")
+    current = inp.current().where(F.col("kind") == "user")
+    stored = store.read("users") if store.has("users") else model_ops.models_by_key(current, "user_id")
+    unserved = ratings.select("user_id").distinct().join(vectors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    store.publish({"users": model_ops.upsert_rows(stored, models, "user_id"), "unserved_users": unserved})
+
+    lists = rec_ops.recommend_for_all_users(inp.items, movies, vectors, k)
+    return lists.join(inp.items.select("movie_id", "title"), "movie_id").select("user_id", "rank", "movie_id", "title", "score")
+
+
+def compare_model_runs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How far each user's ``k`` recommendations change from the previous model run to the current one.
+
+    Users with a usable vector in both runs get a row: how many movies both lists hold (``n_kept``), only the
+    current one (``n_new``) and only the previous one (``n_dropped``), and whether the first movie is the
+    same. Each list is scored within its own run. With a single run there are no rows.
+    """
+    inp = Inputs(spark, data_dir)
+    decoded = inp.decoded()
+    runs = [model_ops.run_factors(decoded, number).checkpoint() for number in (1, 2)]
+    users = [run.where("kind = 'user'").select("id") for run in runs]
+    shared = users[0].join(users[1], "id")
+    lists = []
+    for run in runs:
+        wanted = run.where("kind = 'user'").join(shared, "id", "left_semi")
+        lists.append(rec_ops.recommend_for_all_users(inp.items, run.where("kind = 'movie'"), wanted, k))
+    return rec_ops.compare_lists(shared.select(F.col("id").alias("user_id")), *lists)

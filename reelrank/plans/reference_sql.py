@@ -580,3 +580,50 @@ RATINGS_BY_MONTH = _with(RATINGS_CTE) + """
 SELECT year(rated_at) AS year, month(rated_at) AS month, count(*) AS n_ratings,
        count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
 FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1, 2"""
+
+LOAD_CSV_FILES = _with(RATINGS_CTE, ITEMS_CTE) + """
+SELECT i.movie_id, i.title, i.release_year, i.genres, i.external_id, coalesce(r.n, 0) AS n_ratings
+FROM items i LEFT JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id) r ON r.movie_id = i.movie_id"""
+
+ANSWER_WITH_POPULAR_MOVIES = _with(RATINGS_CTE, ITEMS_CTE) + f"""
+, missing AS ({UNANSWERED_REQUESTS}),
+cands AS (
+  SELECT i.*, {tokens('i.title')} AS tokens, p.n_users FROM items i JOIN (
+    SELECT movie_id, count(DISTINCT user_id) AS n_users FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id
+  ) p ON p.movie_id = i.movie_id
+),
+q AS (
+  SELECT DISTINCT r.request_id, r.kind, r.movie_id, coalesce(r.num, 10) AS k, lower(r.title_exclude) AS term, r.genre, r.min_year
+  FROM rec_requests r JOIN missing m ON m.request_id = r.request_id
+),
+ranked AS (
+  SELECT q.request_id, q.kind, q.k, c.movie_id, c.title, c.external_id, c.n_users,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY c.n_users DESC, c.movie_id) AS rank
+  FROM q JOIN cands c ON {_FILTERS} AND (q.kind <> 'similar' OR q.movie_id IS NULL OR q.movie_id <> c.movie_id)
+)
+SELECT r.request_id, r.kind, r.rank, r.movie_id, r.title, {POSTER_URL_EXPR} AS poster_url, r.n_users
+FROM ranked r LEFT JOIN posters p ON p.tmdb_id = TRY_CAST(r.external_id AS BIGINT) WHERE r.rank <= r.k"""
+
+COMPARE_MODEL_RUNS = _with(ITEMS_CTE, factors_cte()) + """
+, runs AS (
+  SELECT version, row_number() OVER (ORDER BY max(trained_at) DESC, version DESC) AS run FROM factors GROUP BY version
+),
+vecs AS (SELECT r.run, f.kind, f.id, f.factor FROM factors f JOIN runs r ON r.version = f.version AND r.run <= 2 WHERE f.valid),
+users AS (SELECT id FROM vecs WHERE kind = 'user' GROUP BY id HAVING count(*) = 2),
+lists AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run, user_id ORDER BY score DESC, movie_id) AS rank FROM (
+      SELECT u.run, u.id AS user_id, m.id AS movie_id, list_dot_product(u.factor, m.factor) AS score
+      FROM vecs u JOIN vecs m ON u.kind = 'user' AND m.kind = 'movie' AND m.run = u.run
+      JOIN items i ON i.movie_id = m.id JOIN users s ON s.id = u.id
+    ) WHERE isfinite(score)
+  ) WHERE rank <= 10
+),
+pairs AS (
+  SELECT user_id, movie_id, max(CASE WHEN run = 1 THEN rank END) AS now, max(CASE WHEN run = 2 THEN rank END) AS earlier
+  FROM lists GROUP BY user_id, movie_id
+)
+SELECT u.id AS user_id, count(p.now + p.earlier) AS n_kept, count(p.now) - count(p.now + p.earlier) AS n_new,
+       count(p.earlier) - count(p.now + p.earlier) AS n_dropped, coalesce(bool_or(p.now = 1 AND p.earlier = 1), false) AS same_first
+FROM users u LEFT JOIN pairs p ON p.user_id = u.id GROUP BY u.id"""

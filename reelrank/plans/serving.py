@@ -148,6 +148,31 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanswered_reasons(inp, inp.raw.rec_requests, answer_rows(inp, inp.raw.rec_requests, item_ops.POSTER_PREFIX))
 
 
+def answer_with_popular_movies(
+    spark: SparkSession, data_dir: str, prefix: str = item_ops.POSTER_PREFIX, warehouse: str | None = None
+) -> DataFrame:
+    """Answer every request that has no personal answer with the most widely rated movies that pass its filters.
+
+    Returns and writes ``request_id, kind, rank, movie_id, title, poster_url, n_users`` as ``popular_answers``, one
+    list for each distinct request. Requests that still have no row, because they ask for none or no movie passes, go to
+    ``still_unanswered`` with the reason why they had no personal answer.
+    """
+    inp = Inputs(spark, data_dir)
+    requests = inp.raw.rec_requests
+    missing = unanswered_reasons(inp, requests, answer_rows(inp, requests, prefix)).checkpoint()
+    asked = requests.join(missing.select("request_id"), "request_id", "left_semi")
+    lists = rec_ops.popular_movies(asked, inp.items, rec_ops.movie_popularity(inp.ratings))
+    titled = lists.join(inp.items.select("movie_id", "title", "external_id"), "movie_id")
+    answers = item_ops.with_poster_urls(titled, inp.posters, prefix).select(
+        "request_id", "kind", "rank", "movie_id", "title", "poster_url", "n_users"
+    )
+    store = TableStore(spark, warehouse or fresh_folder(spark, "popular-answers"))
+    path = store.write_snapshot("popular_answers", answers.repartitionByRange("request_id").sortWithinPartitions("request_id", "rank"))
+    left = missing.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti")
+    store.commit({"popular_answers": path, "still_unanswered": store.write_snapshot("still_unanswered", left)})
+    return store.read("popular_answers")
+
+
 def demo_recommendations(
     spark: SparkSession,
     data_dir: str,

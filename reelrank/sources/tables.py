@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATING_LOG = T.StructType(
@@ -91,6 +92,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# What an empty CSV field reads as before it becomes null: a sign that no text holds.
+NO_VALUE = "\ufdd0"
+
 # Scans of fewer partitions (about 1 GB at Spark's default size) may be rebalanced.
 FEW_PARTITIONS = 8
 
@@ -114,9 +118,31 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the CSV files at ``path`` runs over several lines.
+
+    Quotes come in pairs within a line unless a field goes on in the next one.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that gives the text of header CSV files back as it was written.
+
+    Fields with commas, quotes or line breaks are quoted and their own quotes doubled. An empty
+    field is null and ``""`` is empty text; spaces stay. Spark can split a large file among tasks unless
+    quoted fields run over several lines, which one scan of the raw lines finds out first.
+    """
+    return spark.read.options(
+        header=True, inferSchema=False, mode="PERMISSIVE", escape='"', nullValue=NO_VALUE, emptyValue="",
+        multiLine=has_line_breaks(spark, path),
+    )
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with every column as text (no inference pass)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return _csv_reader(spark, path).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -125,15 +151,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Declaring the schema saves the extra pass that type inference makes over
     the whole file; a field that does not fit its type reads as null.
     """
-    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    return _csv_reader(spark, path).schema(schema).csv(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", path: str | None = None
+) -> DataFrame:
     """Read one raw table, stored as ``parquet`` or header ``csv``, with its declared schema.
 
-    The columns of a CSV file are taken in the schema's order, whatever its header calls them.
+    The table lies at ``path``, or under its name in ``data_dir``. The columns of a CSV file are
+    taken in the schema's order, whatever its header calls them.
     """
-    path = table_path(data_dir, name, file_format)
+    path = path or table_path(data_dir, name, file_format)
     if file_format == "csv":
         return read_csv_typed(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -142,17 +171,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str =
 class RawTables:
     """Lazy accessors for the raw tables of one data folder.
 
-    Each property returns a fresh DataFrame; nothing is read until an action
-    runs, and Catalyst prunes every scan to the columns a job uses.
+    Each property returns a scan; no row is read until an action
+    runs, and Catalyst prunes every scan to the columns a job uses. ``paths`` names
+    tables that lie elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, file_format: str = "parquet", paths: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.file_format = file_format
+        self.paths = paths or {}
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, self.file_format)
+        if name not in self._scans:
+            path = self.paths.get(name)
+            self._scans[name] = read_table(self.spark, self.data_dir, name, self.file_format, path)
+        return self._scans[name]
 
     @property
     def rating_log(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from reelrank.plans import pipeline
 from reelrank.sources.store import TableStore
-from reelrank.sources.tables import SCHEMAS
+from reelrank.sources.tables import SCHEMAS, has_line_breaks
 
 # Made up for the test: a repeated movie, a movie without a link, a rating that does not parse.
 CSV = {
@@ -32,3 +32,75 @@ def test_csv_and_parquet_copies_load_alike(spark, scratch):
     report, items = found[0]
     assert [(r.table_name, r.source_rows, r.stored_rows, r.rejected_rows) for r in report] == [("items", 3, 2, 0), ("ratings", 3, 2, 1)]
     assert [(i[0], i[1], i[2], i[4]) for i in items] == [(10, "River, A", 2000, "862"), (11, "Garden", 2001, None)]
+
+
+# Made up for the test: quotes, line breaks, edge spaces, and empty text beside missing fields.
+QUOTED = {
+    "ratings": 'userId,movieId,rating,timestamp\n1,10,4.0,1451606400\n1,10,4.0,1451606400\n"2"," 11",3.5,\n,10,5.0,1\n3,11,"fo\nur",1\n',
+    "movies": (
+        'movieId,title,genres\n10,"""Great Show"" Cats (1998)","Comedy|Drama"\n11,"Two\nlines, one title (2001)",""\n'
+        '12,  spaces  ,\n13,"",Drama\n14,,"a ""b"" | c"\n'
+    ),
+    "links": 'movieId,imdbId,tmdbId\n10,0000010,100\n11,0000011,\n12,0000012,102\n13,0000013,103\n14,0000014,104\n',
+}
+
+
+def _written(folder, files):
+    paths = []
+    for name, text in files.items():
+        paths.append(os.path.join(folder, f"{name}.csv"))
+        with open(paths[-1], "w", newline="") as f:
+            f.write(text)
+    return paths
+
+
+def _rows(store, name):
+    return sorted(map(tuple, store.read(name).collect()), key=repr)
+
+
+def test_text_passes_through_the_files_unchanged(spark, scratch):
+    paths = _written(scratch, QUOTED)
+    items = pipeline.load_csv_files(spark, *paths, warehouse=f"{scratch}/warehouse").orderBy("movie_id").collect()
+    assert [tuple(i) for i in items] == [
+        (10, '"Great Show" Cats', 1998, ["comedy", "drama"], "100", 3),
+        (11, "Two\nlines, one title", 2001, [""], None, 1),
+        (12, "  spaces  ", 1970, None, "102", 0),
+        (13, "", 1970, ["drama"], "103", 0),
+        (14, None, 1970, ['a "b" ', " c"], "104", 0),
+    ]
+    store = TableStore(spark, f"{scratch}/warehouse")
+    assert [tuple(r) for r in store.read("rejected_ratings").collect()] == [("3", "11", "fo\nur", "1", "rating")]
+    report = {r.table_name: (r.source_rows, r.stored_rows, r.rejected_rows, r.ok) for r in store.read("load_report").collect()}
+    assert report == {"ratings": (5, 4, 1, True), "items": (5, 5, 0, True)}
+
+
+def test_a_rerun_leaves_the_same_tables(spark, scratch):
+    paths, warehouse = _written(scratch, QUOTED), f"{scratch}/warehouse"
+    store = TableStore(spark, warehouse)
+    store.ensure_tables(pipeline.STORED_TABLES)
+    assert _rows(store, "users") == []
+    model = "named_struct('factor', array(1D), 'version', 'v1', 'trained_at', timestamp_ntz'2024-01-01 00:00:00') as model"
+    users = spark.range(2).selectExpr("id as user_id", model)
+    pipeline.load_csv_files(spark, *paths, warehouse=warehouse)
+    store = TableStore(spark, warehouse)
+    items = store.read("items").drop("model").selectExpr("*", f"if(movie_id = 10, {model.removesuffix(' as model')}, null) as model")
+    store.publish({"users": users, "items": items})
+    tables = ("ratings", "rejected_ratings", "items", "users", "load_report")
+    before = {name: _rows(store, name) for name in tables}
+    pipeline.load_csv_files(spark, *paths, warehouse=warehouse)
+    assert {name: _rows(TableStore(spark, warehouse), name) for name in tables} == before
+    assert len(before["users"]) == 2 and sum(row[-1] is not None for row in before["items"]) == 1
+
+
+def test_files_without_line_breaks_stay_splittable(spark, scratch):
+    plain, broken, _ = _written(scratch, {"a": CSV["movie_catalog"], "b": QUOTED["movies"], "c": QUOTED["links"]})
+    assert not has_line_breaks(spark, plain) and has_line_breaks(spark, broken)
+
+
+def test_several_files_are_read_in_the_order_of_their_names(spark, scratch):
+    folder = os.path.join(scratch, "movies.csv")
+    os.mkdir(folder)
+    _written(folder, {"part-1": "movieId,title,genres\n10,New (2000),A\n", "part-0": "movieId,title,genres\n10,Old (1990),A\n11,Other,B\n"})
+    ratings, links = _written(scratch, {"ratings": QUOTED["ratings"], "links": QUOTED["links"]})
+    items = pipeline.load_csv_files(spark, ratings, folder, links, warehouse=f"{scratch}/w").orderBy("movie_id").collect()
+    assert [(i.movie_id, i.title) for i in items] == [(10, "New"), (11, "Other")]
