@@ -10,6 +10,9 @@ The query's tokens and the corpus statistics (``N``, ``avgdl`` and one
 ``df`` per query token) are a handful of numbers, gathered in one aggregate
 pass; scoring is then a per-document expression with no shuffle, and the
 top ``k`` is a ``TakeOrderedAndProject`` over the matching documents.
+
+A whole table of queries is answered by one join instead: a word index of the documents meets the
+queries' words (:func:`search_log`).
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from ..functions.text import word_tokens
 
 K1 = 1.2
 B = 0.75
+# Documents of one word that a join group holds; the index of a more common word is dealt to several.
+WORD_DOCS = 10_000
 
 
 def query_terms(spark: SparkSession, text: str) -> list[str]:
@@ -88,3 +93,41 @@ def search_all_fields(items: DataFrame, query: str = "golden river drama 2012",
     """Top items by BM25 over all metadata fields: ``rank, movie_id, title, score``."""
     docs = items.select("movie_id", "title", all_fields_text(items).alias("doc"))
     return bm25_top_k(docs, "doc", query, k, keep=("title",))
+
+
+def word_index(docs: DataFrame, text_col: str, key: str = "movie_id") -> DataFrame:
+    """``word, key, weight, part, parts`` for every distinct word of every document.
+
+    ``weight`` is what the word adds to the document's BM25 score. Documents of one word are dealt to ``parts`` parts.
+    """
+    tokenized = docs.select(key, word_tokens(F.col(text_col)).alias("tokens"), F.size(word_tokens(F.col(text_col))).alias("dl"))
+    corpus = tokenized.agg(F.count("*").alias("n"), F.avg("dl").alias("avgdl"))
+    found = tokenized.select(key, "dl", F.explode("tokens").alias("word")).groupBy("word", key, "dl").agg(F.count("*").alias("tf"))
+    spread = found.groupBy("word").agg(F.count("*").alias("df"))
+    idf = F.log(1 + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
+    # The corpus statistics are one row.
+    return found.join(spread, "word").crossJoin(F.broadcast(corpus)).select(
+        "word",
+        key,
+        (idf * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)).alias("weight"),
+        F.pmod(F.xxhash64(key), F.ceil(F.col("df") / WORD_DOCS)).alias("part"),
+        F.ceil(F.col("df") / WORD_DOCS).alias("parts"),
+    )
+
+
+def search_log(docs: DataFrame, searches: DataFrame, k: int = 3, text_col: str = "title", key: str = "movie_id") -> DataFrame:
+    """The top ``k`` documents for every search of a table (``request_id``, ``text``): ``request_id, rank, key, score``.
+
+    Each search gets the rows of :func:`bm25_top_k`. Searches with the same words, whatever their case, order
+    or repeats, are answered once. Those without a word get no rows, and repeated rows of ``searches`` change nothing.
+    """
+    index = word_index(docs, text_col, key).checkpoint()
+    asked = searches.select("request_id", F.array_sort(F.array_distinct(word_tokens(F.col("text")))).alias("words")).distinct()
+    words = asked.select("words").distinct().withColumn("word", F.explode("words"))
+    parts = index.groupBy("word").agg(F.max("parts").alias("parts"))
+    dealt = words.join(parts, "word").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    scores = dealt.join(index, ["word", "part"]).groupBy("words", key).agg(F.round(F.sum("weight"), 6).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("words").orderBy(F.col("score").desc(), F.col(key).asc()))
+    top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
+    return asked.join(top, "words").select("request_id", "rank", key, "score")

@@ -7,7 +7,7 @@ candidates are hashed into wide stripes and the queries into blocks, and every
 (query block, stripe) pair meets in one task (``cogroup().applyInPandas``).
 The task walks the stripe in chunks, scores each chunk as one matrix of dot
 products, applies the per-query filters as masks and keeps a running top ``k``
-per query. A window then merges the stripes' winners into the global top ``k``.
+per query; for dot products it ends early for queries that no shorter candidate can serve better. A window then merges the stripes' winners into the global top ``k``.
 
 A query is copied once per stripe and a candidate once per query block. Stripes
 and blocks have bounded sizes, so memory per task does not grow with the data; small inputs are
@@ -188,18 +188,45 @@ def _keep_top(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[rank.to_numpy() <= rows["k"].to_numpy()]
 
 
+def _settled(queries: pd.DataFrame, best: pd.DataFrame, longest: float) -> np.ndarray:
+    """Which queries no candidate of length ``longest`` or less can change any more.
+
+    A dot product is at most the product of both lengths, so a full list whose last score is above that is
+    final. The margin covers rounding; at equality a smaller candidate id could still come in.
+    """
+    found = best.groupby("qid")["score"].agg(["size", "min"]).reindex(queries["qid"])
+    with np.errstate(all="ignore"):
+        bound = norms(_as_matrix(queries["vec"])) * longest * (1 + 1e-9)
+        full = found["size"].fillna(0).to_numpy() >= queries["k"].to_numpy()
+        return full & ((found["min"].to_numpy() > bound) | (queries["k"].to_numpy() <= 0))
+
+
 def _stripe_top_k(
     q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool, block_rows: int, shortlist: int | None
 ) -> pd.DataFrame:
-    """Top ``k`` of one stripe for each query of one block, chunk by chunk."""
+    """Top ``k`` of one stripe for each query of one block, chunk by chunk.
+
+    For dot products the longest candidates come first, and a query leaves the walk when no shorter one can enter its list.
+    """
     found = [pd.DataFrame({"qid": np.array([], np.int64), "cid": np.array([], np.int64), "score": np.array([], np.float64),
                            "k": np.array([], np.int32)})]
     c = c.sort_values("cid", kind="stable").reset_index(drop=True)
+    lengths = None
+    if metric == "dot" and shortlist is None and len(c) > block_rows:
+        with np.errstate(all="ignore"):
+            lengths = np.nan_to_num(norms(_as_matrix(c["vec"])), nan=np.inf, posinf=np.inf)
+        order = np.argsort(-lengths, kind="stable")
+        c, lengths = c.iloc[order], lengths[order]
     for start in range(0, len(q) if len(c) else 0, block_rows):
         queries = q.iloc[start:start + block_rows]
         best = None
         for at in range(0, len(c), block_rows):
-            part = _block_top_k(queries, c.iloc[at:at + block_rows], metric, exclude_self, shortlist)
+            if lengths is not None and best is not None:
+                queries = queries[~_settled(queries, best, lengths[at])]
+                if queries.empty:
+                    break
+            chunk = c.iloc[at:at + block_rows].sort_values("cid", kind="stable")
+            part = _block_top_k(queries, chunk, metric, exclude_self, shortlist)
             best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
         found.append(best)
     return pd.concat(found, ignore_index=True)

@@ -581,10 +581,6 @@ SELECT year(rated_at) AS year, month(rated_at) AS month, count(*) AS n_ratings,
        count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
 FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1, 2"""
 
-LOAD_CSV_FILES = _with(RATINGS_CTE, ITEMS_CTE) + """
-SELECT i.movie_id, i.title, i.release_year, i.genres, i.external_id, coalesce(r.n, 0) AS n_ratings
-FROM items i LEFT JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id) r ON r.movie_id = i.movie_id"""
-
 ANSWER_WITH_POPULAR_MOVIES = _with(RATINGS_CTE, ITEMS_CTE) + f"""
 , missing AS ({UNANSWERED_REQUESTS}),
 cands AS (

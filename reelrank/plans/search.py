@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import search as search_ops
+from ..session import shared_root
 from .inputs import Inputs
 
 
@@ -18,3 +19,10 @@ def search_all_fields(
 ) -> DataFrame:
     """Top items by BM25 relevance of ``query`` over title, genres, year and external id."""
     return search_ops.search_all_fields(Inputs(spark, data_dir).items, query, k)
+
+
+def answer_title_searches(spark: SparkSession, data_dir: str, searches: DataFrame, k: int = 3) -> DataFrame:
+    """Answer a whole log of title searches (``request_id, text``) at once: ``request_id, rank, movie_id, title, score``."""
+    shared_root(spark)
+    items = Inputs(spark, data_dir).items.where("title is not null").select("movie_id", "title")
+    return search_ops.search_log(items, searches, k).join(items, "movie_id").select("request_id", "rank", "movie_id", "title", "score")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from reelrank.operators import topk
 from reelrank.operators.topk import top_k
 
 
@@ -142,3 +145,26 @@ def test_shortlist_of_few_candidates_and_zero_vectors(spark, metric):
     for cands in (c, c.where("cid = 2"), c.where("cid = 1"), c.where("cid = 0")):
         exact = top_k(q, cands, 10, metric).collect()
         assert sorted(top_k(q, cands, 10, metric, shortlist=1).collect()) == sorted(exact)
+
+
+def test_long_candidates_end_the_walk_early(monkeypatch):
+    """Lists stay exact while most products are never formed."""
+    rng = np.random.default_rng(3)
+    lengths = np.exp(rng.normal(0, 1.5, 4000))
+    vectors = rng.normal(size=(4000, 8))
+    vectors *= (lengths / np.linalg.norm(vectors, axis=1))[:, None]
+    queries = pd.DataFrame({"qid": range(50), "vec": list(rng.normal(size=(50, 8))), "k": 5})
+    cands = pd.DataFrame({"cid": range(4000), "vec": list(vectors)})
+    formed, score_block = 0, topk._block_top_k
+
+    def counted(q, c, *rest):
+        nonlocal formed
+        formed += len(q) * len(c)
+        return score_block(q, c, *rest)
+
+    monkeypatch.setattr(topk, "_block_top_k", counted)
+    got = topk._stripe_top_k(queries, cands, "dot", False, 100, None)
+    scores = topk.pairwise_dot(np.stack(queries["vec"]), vectors)
+    for qid, own in got.groupby("qid"):
+        assert own.sort_values("score", ascending=False)["cid"].tolist() == np.argsort(-scores[qid])[:5].tolist()
+    assert formed < 0.3 * 50 * 4000
