@@ -22,6 +22,8 @@ from ..functions.parsing import (
 )
 
 RAW_FIELDS = ("user_id", "movie_id", "rating", "timestamp")
+LAST_MONTH = 999912
+MONTH_FILES = 8
 TYPED_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
 
@@ -93,8 +95,28 @@ def in_time_range(ts: Column, lo: dt.datetime, hi: dt.datetime) -> Column:
     return (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
 
 
+def month_number(ts: Column) -> Column:
+    """Calendar month as a number such as 202401; all times past year 9999 share one."""
+    return F.least(F.year(ts) * 100 + F.month(ts), F.lit(LAST_MONTH))
+
+
+def by_month(ratings: DataFrame) -> DataFrame:
+    """Typed ratings with their ``month``, dealt so that each month is written as a few files.
+
+    Users divide a month among up to ``MONTH_FILES`` tasks, so a busy month is no hot key.
+    """
+    part = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(MONTH_FILES))
+    return ratings.withColumn("month", month_number(F.col("rated_at"))).repartition("month", part)
+
+
 def count_in_range(ratings: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
-    """One row ``(lo, hi, n)``: typed ratings with ``lo <= rated_at < hi``."""
+    """One row ``(lo, hi, n)``: typed ratings with ``lo <= rated_at < hi``.
+
+    Of ratings stored by ``month`` only the months of the range are read.
+    """
+    if "month" in ratings.columns:
+        last = hi - dt.timedelta(microseconds=1)
+        ratings = ratings.where(F.col("month").between(lo.year * 100 + lo.month, last.year * 100 + last.month))
     return (
         ratings.where(in_time_range(F.col("rated_at"), lo, hi))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import items as item_ops
 from ..operators import ratings as rating_ops
+from ..sources.store import TableStore
 from ..sources.tables import TABLE_NAMES
 from .inputs import Inputs, open_store
 
@@ -52,9 +53,14 @@ def count_ratings_in_range(
     data_dir: str,
     lo: dt.datetime = dt.datetime(2016, 1, 1),
     hi: dt.datetime = dt.datetime(2016, 2, 1),
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Typed ratings with ``lo <= rated_at < hi``, as one count."""
-    return rating_ops.count_in_range(Inputs(spark, data_dir).ratings, lo, hi)
+    """Typed ratings with ``lo <= rated_at < hi``, as one count.
+
+    With a ``warehouse`` the ratings that a load stored there are counted, reading only the months asked for.
+    """
+    ratings = TableStore(spark, warehouse).read("ratings") if warehouse else Inputs(spark, data_dir).ratings
+    return rating_ops.count_in_range(ratings, lo, hi)
 
 
 def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

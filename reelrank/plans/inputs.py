@@ -87,7 +87,9 @@ class Inputs:
         Later calls read the row groups that hold their users instead of parsing the log again.
         """
         folder = fresh_folder(self.spark, "ratings-by-user")
-        self.ratings.repartitionByRange("user_id").sortWithinPartitions("user_id").write.parquet(folder)
+        # Movie and time divide a user with a large share of all ratings.
+        by = ["user_id", "movie_id", "rated_at"]
+        self.ratings.repartitionByRange(*by).sortWithinPartitions(*by).write.parquet(folder)
         self._by_user = self.spark.read.parquet(folder)
 
     @property

@@ -59,10 +59,10 @@ class TableStore:
         """Snapshot path of every table in the latest commit (empty before any)."""
         return dict(self._latest()[1])
 
-    def write_snapshot(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new snapshot of table ``name``; returns its path."""
+    def write_snapshot(self, name: str, df: DataFrame, by: str | None = None) -> str:
+        """Write ``df`` as a new snapshot of table ``name``, in folders by column ``by`` if given; returns its path."""
         path = f"{self.root}/{name}/snap-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=by)
         return path
 
     def commit(self, tables: dict[str, str]) -> int:
@@ -85,18 +85,19 @@ class TableStore:
         self._state = (seq, state)
         return seq
 
-    def publish(self, frames: dict[str, DataFrame]) -> dict[str, str]:
-        """Write each frame as a snapshot, then commit them all at once.
+    def publish(self, frames: dict[str, DataFrame], by: dict[str, str] | None = None) -> dict[str, str]:
+        """Write each frame as a snapshot, then commit them all at once; ``by`` names tables' folder columns.
 
         The snapshots are independent, so they are written as concurrent
         Spark jobs; the commit waits for all of them, and a failed write
         leaves the previous commit current.
         """
+        by = by or {}
         if len(frames) == 1:
-            paths = {name: self.write_snapshot(name, df) for name, df in frames.items()}
+            paths = {name: self.write_snapshot(name, df, by.get(name)) for name, df in frames.items()}
         else:
             with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-                futures = {name: pool.submit(self.write_snapshot, name, df) for name, df in frames.items()}
+                futures = {name: pool.submit(self.write_snapshot, name, df, by.get(name)) for name, df in frames.items()}
                 paths = {name: future.result() for name, future in futures.items()}
         self.commit(paths)
         return paths

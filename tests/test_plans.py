@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 from contextlib import redirect_stdout
 
 from reelrank.operators import ratings as rating_ops
-from reelrank.plans import batch, catalog, serving
+from reelrank.plans import batch, catalog, pipeline, serving
 from reelrank.plans.inputs import Inputs
 
 
@@ -53,3 +54,25 @@ def test_request_scan_is_pruned_and_filtered(spark, sf0001):
     block = scans[0]
     assert "EqualTo(kind,similar)" in block
     assert "ReadSchema: struct<kind:string,movie_id:bigint>" in block
+
+
+def _partitions_read(df) -> int:
+    """Folders that the executed plan's only file scan read."""
+    plan = df._jdf.queryExecution().executedPlan()
+    node = plan.finalPhysicalPlan() if "AdaptiveSparkPlan" in plan.nodeName() else plan
+    while "Scan" not in node.nodeName():
+        node = node.plan() if "QueryStage" in node.nodeName() else node.children().head()
+    return node.metrics().apply("numPartitions").value()
+
+
+def test_only_the_months_asked_for_are_read(spark, sf0001, scratch):
+    pipeline.load_ratings_and_catalog(spark, sf0001, scratch).collect()
+    for lo, hi, months in [
+        (dt.datetime(2016, 1, 1), dt.datetime(2016, 2, 1), {"201601"}),
+        (dt.datetime(2015, 12, 15), dt.datetime(2016, 2, 1, 0, 0, 1), {"201512", "201601", "201602"}),
+    ]:
+        stored = catalog.count_ratings_in_range(spark, sf0001, lo, hi, warehouse=scratch)
+        assert stored.collect() == catalog.count_ratings_in_range(spark, sf0001, lo, hi).collect()
+        assert "PartitionFilters: [isnotnull(month" in plan_text(stored, "simple")
+        stored.collect()
+        assert _partitions_read(stored) == len(months)
