@@ -3,11 +3,12 @@
 A sketch adds each paragraph's digest to one cell in each of three tables; a cell
 holds how many digests it has, their exclusive or and that of their checksums. The
 sketches of two versions subtract cell by cell: what both have cancels, and
-peeling cells that hold a single digest recovers the paragraphs that differ. If a
-sketch is too full for that, the paragraphs are dealt out to four sketches and those
-are tried, and so on.
+peeling cells that hold a single digest recovers the paragraphs that differ. Sketches
+fit the paragraphs of the texts they compare; a comparison that leaves digests behind is
+made again with larger ones.
 
-Everything is SQL over arrays, so a document is one row from its text to the result.
+A cell is a row, and only cells in use exist. Documents are dealt to tasks once, and every sum over cells stays within
+its document's task: the cells are added up, subtracted and peeled by aggregates without another shuffle.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import saved, small_side, texts
+from .tables import parts_for, saved, small_side, texts
 
 TABLES = 3
-SLOTS = 8
-ROUNDS = 8
-# Four sketches for one, so often: room for 4 ** 16 times a sketch's paragraphs.
-RETRIES = 16
+SLOTS = 8  # cells of a fingerprint in each table
+# Cells in each table of a comparing sketch for each digest; free, as empty cells are no rows.
+ROOM = 32
+PEELED = 4  # tables peeled one after the other, the first one twice
+PART_BYTES = 6_000_000  # text of the documents that a task sketches together
 #: Paragraphs end with a line and with a sentence, also one that ends in a quote or bracket. The rule
 #: sees the neighbouring signs alone, so an edit moves no other end.
 PARAGRAPH_END = r"""\n| (?<=[.!?…]["')\]»”’]? )|(?<=[。！？])"""
-_CELL = "struct<n: int, digest: bigint, check: int>"
 
 
 def paragraph_digests(text: str) -> Column:
@@ -36,76 +37,64 @@ def paragraph_digests(text: str) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _slot(digest: str, table: str) -> str:
-    return f"(shiftrightunsigned({digest}, 40 + 3 * ({table})) & {SLOTS - 1})"
+def _place(digest: str, table: str) -> str:
+    """SQL for a digest's cell in a table: more room only moves it on by further bits."""
+    return f"(xxhash64({digest}, {table}) & (slots - 1))"
 
 
-def _folded(digests: str, cell: str, sign: str, at: str) -> str:
-    """``cell`` with the digests that belong at position ``at`` put in or taken out."""
-    own = f"{_slot('e.digest', f'{at} div {SLOTS}')} = {at} % {SLOTS}"
-    return f"""aggregate(filter({digests}, e -> {own}), {cell}, (c, e) -> named_struct(
-        'n', c.n + {sign} * e.n, 'digest', c.digest ^ e.digest, 'check', c.check ^ hash(e.digest)))"""
+def _summed(cells: DataFrame, owner: list[str]) -> DataFrame:
+    """One row for each cell in use."""
+    return cells.groupBy(*owner, "sketch", "slots", "table", "place").agg(
+        F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")
+    ).where("n <> 0 or digest <> 0 or check <> 0")
 
 
-_EMPTY = f"cast(named_struct('n', 0, 'digest', 0L, 'check', 0) as {_CELL})"
+def cells_of(digests: DataFrame, owner: list[str]) -> DataFrame:
+    """The cells of signed sketches: ``owner``, ``sketch``, ``slots``, ``table``, ``place``, ``n``, ``digest`` and ``check``.
 
-
-def sketch(digests: str) -> str:
-    """SQL for the cells of an array of digests."""
-    entries = f"transform({digests}, d -> named_struct('n', 1, 'digest', d))"
-    return f"transform(sequence(0, {TABLES * SLOTS - 1}), i -> {_folded(entries, _EMPTY, '1', 'i')})"
-
-
-def subtract(a: str, b: str) -> str:
-    """SQL for the cells of sketch ``a`` less those of ``b``."""
-    return f"""zip_with({a}, {b}, (p, q) -> named_struct(
-        'n', p.n - q.n, 'digest', p.digest ^ q.digest, 'check', p.check ^ q.check))"""
+    ``digests`` has the columns ``owner``, the number of a ``sketch``, its ``slots`` in each table (a power of two),
+    ``digests`` and a ``sign``: 1 puts them in, -1 takes them out, so equal ones cancel. Sketch -1 is none: each of
+    its numbers has a cell of its own, in order, which carries what is to be known of the owner.
+    """
+    each = digests.select(*owner, "sketch", "slots", F.col("sign").alias("n"), F.posexplode("digests").alias("position", "digest"))
+    tabled = each.withColumn("table", F.explode(F.expr(f"if(sketch < 0, array(-2), sequence(0, {TABLES - 1}))")))
+    place = F.expr(f"if(sketch < 0, cast(position as bigint), {_place('digest', 'table')})")
+    return _summed(tabled.withColumns({"place": place, "check": F.expr("hash(digest)")}), owner)
 
 
-def peel(cells: str) -> str:
-    """SQL for the number of digests recovered from subtracted cells, or -1 if some stay hidden."""
-    single = "array_distinct(transform(filter(s.cells, c -> abs(c.n) = 1 and hash(c.digest) = c.check), c -> named_struct('n', c.n, 'digest', c.digest)))"
-    step = f"""transform(array({single}), found -> named_struct(
-        'cells', if(size(found) = 0, s.cells, transform(s.cells, (c0, i) -> {_folded('found', 'c0', '-1', 'i')})),
-        'number', s.number + size(found)))[0]"""
-    done = "if(exists(s.cells, c -> c.n <> 0 or c.digest <> 0), -1, s.number)"
-    return f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'number', 0), (s, r) -> {step}, s -> {done})"
+def peel(cells: DataFrame, owner: list[str], peeled: str = "true") -> DataFrame:
+    """``cells`` after peeling the sketches for which ``peeled`` holds.
 
+    Recovered digests are counted by ``n`` of table -1; cells that could not be peeled stay. A digest has one cell in each
+    table, so taking the tables in turn recovers it once.
+    """
+    for number in range(PEELED):
+        table = number % TABLES
+        others = [t for t in range(TABLES) if t != table]
+        alone = f"{peeled} and table = {table} and abs(n) = 1 and hash(digest) = check and place = {_place('digest', 'table')}"
+        taken = ", ".join(
+            ["named_struct('table', -1, 'place', 0L, 'n', 1L, 'digest', 0L, 'check', 0)"]
+            + [f"named_struct('table', {t}, 'place', {_place('digest', str(t))}, 'n', -n, 'digest', digest, 'check', check)" for t in others]
+        )
+        itself = "named_struct('table', table, 'place', place, 'n', n, 'digest', digest, 'check', check)"
+        step = cells.select(*owner, "sketch", "slots", F.expr(f"inline(if({alone}, array({taken}), array({itself})))"))
+        cells = _summed(step, owner)
+    return cells
+
+
+def fingerprint(cells: Column) -> Column:
+    """A sketch in hexadecimal: the number of cells in use, then for each its number, count, digests and checksums.
+
+    These take 2, 2, 4, 16 and 8 digits. ``cells`` is an array of (number, n, digest, check).
+    """
+    digits = lambda value, size: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(size))
+    text = lambda c: F.concat(digits(c["number"], 2), digits(c["n"], 4), digits(c["digest"], 16), digits(c["check"], 8))
+    return F.lower(F.concat(digits(F.size(cells), 2), F.array_join(F.transform(F.array_sort(cells), text), "")))
 
-def differing_digests(a: str, b: str, cells: str | None = None) -> str:
-    """SQL for how many digests only one of two arrays has, from their subtracted sketches (``cells``).
 
-    Works on a list of pairs: those whose difference cannot be peeled are dealt out to four pairs
-    each by two bits of the digests, and tried again.
-    """
-    cells = cells or subtract(sketch(a), sketch(b))
-    tried = f"transform(s.open, t -> named_struct('a', t.a, 'b', t.b, 'number', {peel('t.cells')}))"
-    part = lambda side: f"filter(t.{side}, d -> (shiftrightunsigned(d, 2 * r) & 3) = k)"
-    dealt = f"""transform(flatten(transform(filter(results, t -> t.number < 0), t -> transform(sequence(0, 3), k ->
-        named_struct('a', {part('a')}, 'b', {part('b')})))),
-        t -> named_struct('a', t.a, 'b', t.b, 'cells', {subtract(sketch('t.a'), sketch('t.b'))}))"""
-    step = f"""if(size(s.open) = 0, s, transform(array({tried}), results -> named_struct('open', {dealt},
-        'number', s.number + aggregate(results, 0, (n, t) -> n + greatest(t.number, 0))))[0])"""
-    return f"""aggregate(sequence(0, {RETRIES}),
-        named_struct('open', array(named_struct('a', {a}, 'b', {b}, 'cells', {cells})), 'number', 0),
-        (s, r) -> {step}, s -> s.number)"""
-
-
-def likeness(a: str, b: str, cells_a: str, cells_b: str) -> Column:
-    """Share of the digests of two arrays that the other one has too: 1 for equal, also for two empty ones."""
-    total = f"(size({a}) + size({b}))"
-    return F.expr(f"if({total} = 0, 1D, 1D - {differing_digests(a, b, subtract(cells_a, cells_b))} / {total})")
-
-
-def fingerprint(cells: str) -> Column:
-    """A sketch in hexadecimal: 4 digits of the count, 16 of the digests, 8 of the checksums for each cell."""
-    cell = "lpad(hex(c.n & 65535), 4, '0'), lpad(hex(c.digest), 16, '0'), right(lpad(hex(c.check), 16, '0'), 8)"
-    return F.expr(f"lower(array_join(transform({cells}, c -> concat({cell})), ''))")
-
-
-def _ranges(docs: DataFrame) -> DataFrame:
-    """``part`` and ``first_id`` of ranges of ``doc_id`` with about equally many rows, one for each shuffle partition."""
-    ranged = docs.where("doc_id is not null").select("doc_id").repartitionByRange("doc_id")
+def _ranges(docs: DataFrame, parts: int) -> DataFrame:
+    """``part`` and ``first_id`` of about ``parts`` ranges of ``doc_id`` with about equally many rows."""
+    ranged = docs.where("doc_id is not null").select("doc_id").repartitionByRange(parts, "doc_id")
     firsts = ranged.groupBy(F.spark_partition_id().alias("range")).agg(F.min("doc_id").alias("first_id")).select("first_id")
     firsts = firsts.distinct().withColumn("part", F.row_number().over(Window.orderBy("first_id")))
     return saved(firsts, "ranges")
@@ -120,45 +109,86 @@ def _part(firsts: list[int]) -> Column:
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``, that of the next row by ``doc_id`` and text; the first follows the last."""
-    rows, ranges = texts(docs), _ranges(docs)
+    """``doc_id``, ``text`` and ``next_text``, that of the next row by ``doc_id`` and text; the first follows the last.
+
+    Rows are dealt to tasks by ``part``, a range of ``doc_id``, in which ``row`` numbers them.
+    """
+    rows = texts(docs)
+    volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = parts_for(docs.sparkSession, volume, PART_BYTES)
+    ranges = _ranges(docs, parts)
     firsts = [r.first_id for r in ranges.orderBy("first_id").select("first_id").toLocalIterator()]
     order = Window.partitionBy("part").orderBy("doc_id", "text")
-    ahead = rows.withColumn("part", _part(firsts)).withColumn("next_text", F.lead("text").over(order))
+    dealt = rows.withColumn("part", _part(firsts)).repartition(parts, "part")
+    ahead = dealt.withColumns({"next_text": F.lead("text").over(order), "row": F.row_number().over(order)})
     # The last row of a range is followed by the first of the next one.
     opening = rows.join(small_side(ranges), rows["doc_id"] == ranges["first_id"]).groupBy("part").agg(F.min("text").alias("opening"))
     opening = opening.withColumn("part", F.when(F.col("part") == 1, len(firsts)).otherwise(F.col("part") - 1))
-    return ahead.join(opening, "part", "left").select(
-        "doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.coalesce("next_text", "opening")).alias("next_text")
+    return ahead.join(small_side(saved(opening, "openings")), "part", "left").select(
+        "part", "row", "doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.coalesce("next_text", "opening")).alias("next_text")
     )
 
 
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited version, and how alike the sketches find them.
-
-    The edited text has its last half replaced by as many characters from the start of the next document by
-    ``doc_id``. Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. Null texts are empty ones. Rows with the same ``doc_id`` follow each
-    other by their texts; rows without one have no next document.
-    """
+def _compared(rows: DataFrame, room: int) -> DataFrame:
+    """Sketch and compare the texts of :func:`with_next_text`; ``left`` counts cells that could not be peeled."""
     half = "(length(text) div 2)"
     edited = F.expr(f"concat(left(text, length(text) - {half}), left(coalesce(next_text, ''), {half}))")
-    digests = with_next_text(docs).withColumn("edited", edited).select(
-        "doc_id",
+    versions = rows.withColumn("edited", edited).select(
+        "part", "row", "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.sha2("edited", 256).alias("sha"),
         paragraph_digests("text").alias("own"),
         paragraph_digests("edited").alias("other"),
         paragraph_digests(F.coalesce("next_text", F.lit(""))).alias("following"),
     )
-    names = ("own", "other", "following")
-    sketched = digests.withColumns({f"{name}_cells": F.expr(sketch(name)) for name in names})
-    return sketched.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        fingerprint("own_cells").alias("fingerprint"),
-        fingerprint("other_cells").alias("edited_fingerprint"),
-        likeness("own", "other", "own_cells", "other_cells").alias("near_edited"),
-        likeness("own", "following", "own_cells", "following_cells").alias("near_next"),
+    owner = ["part", "row"]
+    totals = {2: "size(own) + size(other)", 3: "size(own) + size(following)"}
+    fitting = lambda total: f"shiftleft(1L, cast(ceil(log2({room} * ({total} + 1))) as int))"
+    side = lambda sketch, sign, slots, digests: f"named_struct('sketch', {sketch}, 'sign', {sign}L, 'slots', {slots}, 'digests', {digests})"
+    sha = ", ".join(f"cast(conv(substr(sha, {at}, 16), 16, -10) as bigint)" for at in (1, 17, 33, 49))
+    known = f"array(doc_id, n_chars, bigint({totals[2]}), bigint({totals[3]}), {sha})"
+    sides = [
+        side(-1, 1, "1L", known),
+        side(0, 1, f"{SLOTS}L", "own"),
+        side(1, 1, f"{SLOTS}L", "other"),
+        *(side(sketch, sign, fitting(totals[sketch]), digests)
+          for sketch, pair in ((2, ("own", "other")), (3, ("own", "following"))) for sign, digests in zip((1, -1), pair)),
+    ]
+    signed = versions.select(*owner, F.expr(f"inline(array({', '.join(sides)}))"))
+    cells = peel(cells_of(signed, owner), owner, "sketch >= 2")
+    value = lambda place: F.max(F.when((F.col("sketch") == -1) & (F.col("place") == place), F.col("digest")))
+    found = lambda sketch: F.sum(F.when((F.col("sketch") == sketch) & (F.col("table") == -1), F.col("n")).otherwise(0))
+    own_cells = lambda sketch: F.collect_list(
+        F.when(F.col("sketch") == sketch, F.struct((F.col("table") * SLOTS + F.col("place")).alias("number"), "n", "digest", "check"))
+    )
+    alike = lambda sketch: F.when(value(sketch) == 0, 1.0).otherwise(1 - found(sketch) / value(sketch))
+    return cells.groupBy(*owner).agg(
+        value(0).alias("doc_id"),
+        value(1).alias("n_chars"),
+        F.lower(F.concat(*(F.lpad(F.hex(value(place)), 16, "0") for place in range(4, 8)))).alias("edited_sha256"),
+        fingerprint(own_cells(0)).alias("fingerprint"),
+        fingerprint(own_cells(1)).alias("edited_fingerprint"),
+        alike(2).alias("near_edited"),
+        alike(3).alias("near_next"),
+        F.count_if((F.col("sketch") >= 2) & (F.col("table") >= 0)).alias("left"),
     )
+
+
+def compare_with_edits(docs: DataFrame) -> DataFrame:
+    """Fingerprints of every text and of an edited version, and how alike the sketches find them.
+
+    The edited text has its last half replaced by as many characters from the start of the next document by
+    ``doc_id``. Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
+    ``near_edited`` and ``near_next``, the share of the digests of two texts that both have: 1 for equal texts, also
+    for two empty ones. Null texts are empty ones. Rows with the same ``doc_id`` follow each
+    other by their texts; rows without one have no next document.
+    """
+    rows, room = with_next_text(docs), ROOM
+    found = saved(_compared(rows, room), "compared-texts")
+    done = found.where("left = 0")
+    while not (failed := found.where("left > 0")).isEmpty():
+        room *= ROOM
+        again = rows.join(small_side(failed.select("part", "row")), ["part", "row"], "left_semi")
+        found = saved(_compared(again, room), "compared-texts")
+        done = done.union(found.where("left = 0"))
+    return done.drop("part", "row", "left")

@@ -301,14 +301,31 @@ def test_sketches_recover_all_differences(spark):
     for _ in range(150):
         digests = [rng.getrandbits(63) - 2**62 for _ in range(rng.choice([0, 1, 6, 40, 200]))]
         rows.append(([d for d in digests if rng.random() < 0.9], [d for d in digests if rng.random() < rng.choice([0.1, 0.9, 1])]))
-    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>")
-    got = pairs.select("a", "b", F.expr(paragraph_sketch.differing_digests("a", "b")).alias("n")).collect()
-    assert all(r.n == len(set(r.a) ^ set(r.b)) for r in got)
-
-
-def test_edited_texts_and_next_documents(documents):
+    pairs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "pair int, a array<long>, b array<long>")
+    sides = "inline(array(struct(1L as sign, a as digests), struct(-1L as sign, b as digests)))"
+    for slots in (16384, 64):
+        signed = pairs.selectExpr("pair", "0 as sketch", f"{slots}L as slots", sides)
+        cells = paragraph_sketch.peel(paragraph_sketch.cells_of(signed, ["pair"]), ["pair"])
+        got = {r.pair: r for r in cells.groupBy("pair").agg(F.expr("sum(if(table = -1, n, 0)) as n"), F.expr("count_if(table >= 0) as left")).collect()}
+        full = [i for i, r in got.items() if r.left]
+        assert bool(full) == (slots == 64)  # a small sketch says that it is too full
+        for i, (a, b) in enumerate(rows):
+            if i not in full:
+                assert (got[i].n if i in got else 0) == len(set(a) ^ set(b))
+
+
+def _paragraphs(text):
+    """Distinct lines and sentences that are not blank."""
+    ends = r"""\n| (?<=[.!?…] )| (?<=[.!?…]["')\]»”’] )|(?<=[。！？])"""
+    return {p for p in re.split(ends, text) if p.strip(" ")}
+
+
+@pytest.mark.parametrize("room", [paragraph_sketch.ROOM, 1])
+def test_edited_texts_and_next_documents(documents, monkeypatch, room):
     import hashlib
 
+    monkeypatch.setattr(paragraph_sketch, "ROOM", max(room, 2))
+    monkeypatch.setattr(paragraph_sketch, "PEELED", 4 if room > 1 else 2)  # so few rounds that some comparisons are made again
     rng = random.Random(11)
     rows = [(7, None), (-3, ""), (9, "Äpfel. Birnen."), (2**60, "one line\nanother line\nthird")]
     rows += [(i * 3 + 100, "\n".join(" ".join(_words(rng, 5)) for _ in range(8))) for i in range(40)]
@@ -323,7 +340,9 @@ def test_edited_texts_and_next_documents(documents):
         r = got[doc_id]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert (r.fingerprint == r.edited_fingerprint) == (text == edited) or text != edited
-        assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
+        own, other, after = map(_paragraphs, (text, edited, following or ""))
+        assert r.near_edited == pytest.approx(1 - len(own ^ other) / max(1, len(own) + len(other)))
+        assert r.near_next == pytest.approx(1 - len(own ^ after) / max(1, len(own) + len(after)))
     assert all(got[d].near_edited > got[d].near_next for d, _ in rows[4:])
     assert paragraph_sketch.compare_with_edits(documents([])).count() == 0
     assert paragraph_sketch.compare_with_edits(documents([(None, "a"), (1, "b"), (1, "b")])).count() == 3
