@@ -17,8 +17,9 @@ from reelrank.llm.tables import saved
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; the model learns from the labelled ones."""
-    judged = language_id.identify(docs, language_id.train(docs))
-    return judged.where("accepted").select(*docs.columns)
+    # The documents' own columns may be called like those of the verdict.
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return language_id.identify(rows, language_id.train(docs)).where("accepted").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
