@@ -15,19 +15,18 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_package_on_workers
-from .tables import saved
+from .tables import ascii_lower, saved
 
+NO_WORD = "[^A-Za-zÀ-ÿ]+"
 LEAST_LETTERS = 6
 LEAST_COUNT = 5
 # A spelling belongs to one that occurs at least so many times as often.
@@ -35,14 +34,6 @@ DOMINANCE = 5
 PARTS = 4
 _CHANGED = 2  # places of a letter vector that one edit can change
 _CHOICES = list(itertools.combinations(range(PARTS), PARTS - _CHANGED))
-_WORDS_AT_ONCE = 1 << 20
-# Latin-1 letters, A-Z lower-cased; every other sign is a blank.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
-
-
-def letters_of(text: str) -> bytes:
-    """The text's Latin letters in their places, one byte each, and blanks for all other signs."""
-    return text.encode("latin-1", "replace").translate(_LETTERS)
 
 
 def signatures(word: str) -> tuple[list[int], list[int]]:
@@ -67,27 +58,11 @@ def signatures(word: str) -> tuple[list[int], list[int]]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` for every word of the texts: runs of Latin letters (``A-Za-zÀ-ÿ``), A-Z lower-cased."""
-    ensure_package_on_workers(docs.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Counter[bytes] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            words = [w.decode("latin-1") for w in known]
-            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(list(known.values()), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                known.update(letters_of(text.as_py()).split())
-                if len(known) > _WORDS_AT_ONCE:
-                    yield counted()
-                    known.clear()
-        if known:
-            yield counted()
-
-    counts = docs.where(docs["text"].isNotNull()).select("text").mapInArrow(count, "word string, n bigint")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    """``word`` and ``n`` for every word of the texts: runs of Latin letters, A-Z lower-cased."""
+    runs = docs.select(F.explode(F.split(F.regexp_replace("text", NO_WORD, " "), " ")).alias("run")).where("run <> ''")
+    # The few distinct spellings are lower-cased, not the texts.
+    spelled = runs.groupBy("run").agg(F.count("*").alias("n"))
+    return spelled.groupBy(ascii_lower("run").alias("word")).agg(F.sum("n").alias("n"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
