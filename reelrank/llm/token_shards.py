@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ _GAP = re.compile(f"([{_WHITE}]{{2,}}|(?! )[{_WHITE}])")
 _CUT = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _CHARS_AT_ONCE = 1 << 20
-_KNOWN_CHARS = 1 << 24
+_KNOWN_CHARS = 1 << 23
 _LONG_WORD = 64
 _BLOCK = 64  # bytes of a plane for each stored rank
 
@@ -67,7 +68,7 @@ class WordIds(dict):
         if plain and plain[2]:
             ids = self[plain[1]] + self["\n" + plain[2]]
         elif plain:
-            own = f" {word}".encode().decode("latin-1").translate(self.letters)
+            own = self.letters[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(own)]).tobytes()
         else:
             unit = word[1:] if word[:1] == "\n" else f" {word}"
@@ -91,6 +92,12 @@ class WordIds(dict):
                 at = end
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The words that this worker knows; they outlast a task."""
+    return WordIds(tokenizer_file)
+
+
 def _words(text: str) -> list[str]:
     """The text as keys of :class:`WordIds`."""
     words = []
@@ -130,17 +137,17 @@ class WaveletMatrix:
         for digit in range(digits - 1, -1, -1):
             ones = (ids & (1 << digit)).astype(bool)
             planes.append(np.packbits(ones).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return planes
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | np.uint32(1 << digit)
+            above[ones] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = above
         return ids
 
@@ -202,7 +209,7 @@ def write_shards(
     ensure_package_on_workers(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         digits = max(words.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, ends, parts, length = [], [], [], 0
