@@ -149,6 +149,22 @@ def movie_popularity(ratings: DataFrame) -> DataFrame:
     return usable.select("movie_id", "user_id").distinct().groupBy("movie_id").agg(F.count("*").alias("n_users"))
 
 
+def genre_charts(ratings: DataFrame, items: DataFrame, k: int = DEFAULT_K, least_users: int = 20) -> DataFrame:
+    """The ``k`` best-rated movies of every genre: ``genre, rank, movie_id, title, external_id, mean_rating, n_users``.
+
+    Movies rated by fewer than ``least_users`` distinct users are left out. Order: mean rating, then
+    users, then the smaller id. A genre is any label of an item, also an empty one; items without genres are in no chart.
+    """
+    usable = ratings.where("user_id is not null and movie_id is not null and rating is not null")
+    # Both aggregates are planned by movie and user first, so the most rated movie is reduced before the shuffle.
+    rated = usable.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"), F.countDistinct("user_id").alias("n_users"))
+    movies = items.join(rated.where(F.col("n_users") >= least_users), "movie_id")
+    labelled = movies.withColumn("genre", F.explode(F.array_distinct("genres")))
+    order = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("n_users"), "movie_id")
+    ranked = labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("genre", "rank", "movie_id", "title", "external_id", "mean_rating", "n_users")
+
+
 def popular_movies(
     rec_requests: DataFrame, items: DataFrame, popularity: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:

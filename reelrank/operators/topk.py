@@ -7,7 +7,8 @@ candidates are hashed into wide stripes and the queries into blocks, and every
 (query block, stripe) pair meets in one task (``cogroup().applyInPandas``).
 The task walks the stripe in chunks, scores each chunk as one matrix of dot
 products, applies the per-query filters as masks and keeps a running top ``k``
-per query; for dot products it ends early for queries that no shorter candidate can serve better. A window then merges the stripes' winners into the global top ``k``.
+per query; for dot products it ends early for queries that no shorter candidate
+can serve better. A window then merges the stripes' winners into the global top ``k``.
 
 A query is copied once per stripe and a candidate once per query block. Stripes
 and blocks have bounded sizes, so memory per task does not grow with the data; small inputs are

@@ -130,6 +130,19 @@ def _user_pages(spark: SparkSession, data_dir: str, k: int, prefix: str) -> Data
     )
 
 
+def genre_charts(
+    spark: SparkSession, data_dir: str, k: int = 10, least_users: int = 20, prefix: str = item_ops.POSTER_PREFIX,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Write and return front-page charts: the ``k`` best-rated movies of every genre, with titles and posters."""
+    inp = Inputs(spark, data_dir)
+    charts = item_ops.with_poster_urls(rec_ops.genre_charts(inp.ratings, inp.items, k, least_users), inp.posters, prefix)
+    columns = ("genre", "rank", "movie_id", "title", "poster_url", "mean_rating", "n_users")
+    store = open_store(spark, warehouse, "charts")
+    store.publish({"genre_charts": charts.select(*columns).repartitionByRange("genre").sortWithinPartitions("genre", "rank")})
+    return store.read("genre_charts")
+
+
 def approx_similar_movies_all(spark: SparkSession, data_dir: str, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
     """Approximate ``k`` nearest items by cosine for every item with a vector.
 

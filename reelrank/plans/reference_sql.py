@@ -623,3 +623,17 @@ pairs AS (
 SELECT u.id AS user_id, count(p.now + p.earlier) AS n_kept, count(p.now) - count(p.now + p.earlier) AS n_new,
        count(p.earlier) - count(p.now + p.earlier) AS n_dropped, coalesce(bool_or(p.now = 1 AND p.earlier = 1), false) AS same_first
 FROM users u LEFT JOIN pairs p ON p.user_id = u.id GROUP BY u.id"""
+
+GENRE_CHARTS = _with(RATINGS_CTE, ITEMS_CTE) + f"""
+, rated AS (
+  SELECT movie_id, avg(rating) AS mean_rating, count(DISTINCT user_id) AS n_users FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id HAVING n_users >= 20
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, n_users DESC, movie_id) AS rank FROM (
+    SELECT i.movie_id, i.title, i.external_id, r.mean_rating, r.n_users, unnest(list_distinct(i.genres)) AS genre
+    FROM items i JOIN rated r ON r.movie_id = i.movie_id
+  )
+)
+SELECT r.genre, r.rank, r.movie_id, r.title, {POSTER_URL_EXPR} AS poster_url, r.mean_rating, r.n_users
+FROM ranked r LEFT JOIN posters p ON p.tmdb_id = TRY_CAST(r.external_id AS BIGINT) WHERE r.rank <= 10"""
