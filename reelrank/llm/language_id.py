@@ -10,7 +10,6 @@ probability below which a document is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_package_on_workers
+from .tables import saved, small_side
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 14
@@ -30,7 +30,6 @@ BATCH = 16
 RATE = 30.0  # steps are this long because a mean spreads its gradient over hundreds of buckets
 LOST_CLEAN = 0.001  # share of rightly labelled calibration documents that rejection may cost
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CHARS_AT_ONCE = 1 << 18
 
 
@@ -59,7 +58,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, probability and whether the document is accepted."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         counts = subword_counts(text)
         logits = (counts @ self.scores / counts.sum() + self.bias) / self.temperature
@@ -129,8 +128,12 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | No
     labelled = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
         "text", "lang", F.xxhash64(docs["doc_id"].cast("string"), "text").alias("draw")
     )
+    # Only documents with low hashes are ranked: far more than can be drawn of a language, and no more in a large corpus.
+    share = (2 * sample_rows + 100) / F.col("number")
+    numbers = saved(labelled.groupBy("lang").agg(F.count("*").alias("number")), "languages")
+    low = labelled.join(small_side(numbers), "lang").where(F.col("draw").cast("double") / 2.0**64 + 0.5 <= share).drop("number")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = labelled.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", "draw").limit(sample_rows)
+    sample = low.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", "draw").limit(sample_rows)
     features = F.pandas_udf(_features, "buckets array<int>, shares array<float>")
     rows = sample.select("lang", features("text").alias("f")).select("lang", "f.buckets", "f.shares").toArrow()
     if not rows.num_rows:

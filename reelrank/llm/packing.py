@@ -16,6 +16,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 _BYTES_AT_ONCE = 1 << 22
 _KNOWN_WORDS = 1_000_000
+_LONG_WORD = 100  # bytes; longer ones, such as texts without white space, are not remembered
 # Words of these letters alone are a single run for the tokenizer, which lower-cases them.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # A full stop or comma after a letter is a token of its own: without it the word is known sooner.
@@ -77,6 +79,9 @@ class WordIds:
                     new = set(words)
                 self._learn(list(new))
             yield b"".join(map(self.known.__getitem__, words))
+            for word in new:
+                if len(word) > _LONG_WORD:
+                    del self.known[word]
             at = end
 
 
@@ -181,9 +186,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     # Pieces of one length may be most of the table: they are numbered in parts, by a hash.
     parts = parts_for(spark, sum(numbers.values()), _ROWS_PER_PART)
     dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
-    order = Window.orderBy(F.desc("length"), "_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = dealt.groupBy("length", "_part").count().select(
-        "length", "_part", F.coalesce(F.sum("count").over(order), F.lit(0)).alias("_before")
+    longest_first = sorted(numbers, reverse=True)
+    longer = accumulate((numbers[length] for length in longest_first), initial=0)
+    # One row for each length, of which there are at most as many as a sequence has tokens.
+    offsets = spark.createDataFrame(list(zip(longest_first, longer)), "length bigint, _longer bigint")
+    order = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("length", "_part").count().join(F.broadcast(offsets), "length").select(
+        "length", "_part", (F.col("_longer") + F.coalesce(F.sum("count").over(order), F.lit(0))).alias("_before")
     )
     own = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece", "ids_crc32"))
     numbered = dealt.withColumn("_own", own).join(before, ["length", "_part"])
