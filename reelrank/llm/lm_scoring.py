@@ -2,8 +2,8 @@
 
 The model mixes maximum-likelihood estimates with weights that depend on how
 often a token's context was seen, in buckets by powers of two. The weights are learned
-by expectation-maximisation on held-out counts: training documents of a fold
-are predicted from counts that their own tokens are deleted from.
+by expectation-maximisation on held-out counts: every training document
+is predicted from counts that its own tokens are deleted from.
 
 Counts stay distributed. Documents are hashed into blocks; each block sends its
 distinct n-grams, as sorted arrays of hashes cut by hash range, to the tasks that add
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_package_on_workers
 from .tables import saved
 
-BLOCK_BYTES = 12_000_000
-FOLD = 8  # one block in so many predicts its documents from the others to learn the weights
+BLOCK_BYTES = 6_000_000  # text whose n-grams are looked up together
+RANGE_BYTES = 12_000_000  # text whose n-grams in all make up one range of hashes
 EM_ROUNDS = 60
 _END = np.uint64(xxhash.xxh64_intdigest(b"", 1))
 _BUCKETS = 64
@@ -198,10 +198,10 @@ def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
     ensure_package_on_workers(spark)
     rows = docs.select("doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     volume = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks = max(1, math.ceil(volume / BLOCK_BYTES))
+    blocks, ranges = (max(1, math.ceil(volume / size)) for size in (BLOCK_BYTES, RANGE_BYTES))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     sent = rows.groupBy("block").applyInPandas(
-        _send(blocks), "block bigint, grams int, range int, keys binary, counts binary"
+        _send(ranges), "block bigint, grams int, range int, keys binary, counts binary"
     )
     answers = saved(
         sent.groupBy("grams", "range").applyInPandas(_add_up, "block bigint, grams int, range int, totals binary"), "counts"
@@ -211,8 +211,7 @@ def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
         distinct, number = _unpacked(row["totals"]).tolist()
         size, tokens = size + distinct, tokens + number
     answers = answers.where("block >= 0")
-    fold = F.col("block") % FOLD == 0
-    seen = rows.where(fold).groupBy("block").cogroup(answers.where(fold).groupBy("block")).applyInPandas(
+    seen = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _held_out(size, tokens), "bucket int, two int, one int, number bigint"
     )
     weights = learn_weights(seen.groupBy("bucket", "two", "one").agg(F.sum("number").alias("number")).toPandas())
