@@ -5,10 +5,11 @@ similar-item, similar-user and recommendation jobs. A row-level cross join
 would materialise queries x candidates rows and shuffle them; instead the
 candidates are hashed into wide stripes and the queries into blocks, and every
 (query block, stripe) pair meets in one task (``cogroup().applyInPandas``).
-The task walks the stripe in chunks, scores each chunk as one matrix of dot
-products, applies the per-query filters as masks and keeps a running top ``k``
-per query; for dot products it ends early for queries that no shorter candidate
-can serve better. A window then merges the stripes' winners into the global top ``k``.
+The task walks the stripe in chunks. One single-precision matrix product per chunk tells
+which candidates can still enter a query's running top ``k``; only those are scored
+exactly, so nearly all pairs cost a few machine instructions. For dot products the longest candidates come
+first, and a query leaves the walk once no shorter one can serve it better.
+A window then merges the stripes' winners into the global top ``k``.
 
 A query is copied once per stripe and a candidate once per query block. Stripes
 and blocks have bounded sizes, so memory per task does not grow with the data; small inputs are
@@ -22,26 +23,32 @@ ascending. Null and NaN scores (zero or broken vectors) are dropped.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from ..session import ensure_package_on_workers, shared_root
 
 # Rows of one score matrix, on either side.
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 512
 # Candidate vectors that one task holds, and queries that it answers.
-STRIPE_ROWS = 65536
-QUERY_ROWS = 16384
+STRIPE_ROWS = 131072
+QUERY_ROWS = 65536
 
 RESULT_SCHEMA = "qid long, cid long, score double, k int"
 
 # Optional query columns that restrict candidates per query.
 QUERY_FILTERS = ("f_term", "f_genre", "f_min_year")
 
-_LARGEST = np.finfo(np.float64).max
+# Squared lengths between these bounds neither overflow nor vanish in a product.
+_SQUARES = (1e-200, 1e200)
+# Positions of queries and candidates, and their scores.
+_NO_PAIRS = (np.array([], np.int64), np.array([], np.int64), np.array([], np.float64))
 
 
 def _as_matrix(values: pd.Series) -> np.ndarray:
@@ -71,166 +78,179 @@ def norms(v: np.ndarray) -> np.ndarray:
     return np.sqrt(acc)
 
 
-def shortlisted_scores(qv: np.ndarray, cv: np.ndarray, metric: str, size: int) -> np.ndarray:
-    """Exact scores of each query's ``size`` likeliest candidates; NaN elsewhere.
+class _Vectors(NamedTuple):
+    """One side of a task: exact vectors, their lengths, and single-precision copies no longer than 1."""
 
-    The likeliest are chosen by one single-precision matrix product, which costs a
-    fraction of the exact sums. Candidates whose rounded score is not a finite number are kept.
-    """
-    with np.errstate(all="ignore"):
-        rough = qv.astype(np.float32) @ cv.astype(np.float32).T
-        if metric == "cosine":
-            rough /= norms(cv).astype(np.float32)[None, :]
-    rough = np.where(np.isfinite(rough), rough, np.float32(np.inf))
-    cols = np.argpartition(-rough, size - 1, axis=1)[:, :size]
-    chosen = cv[cols]
-    exact = qv[:, 0, None] * chosen[:, :, 0]
-    for d in range(1, qv.shape[1]):
-        exact += qv[:, d, None] * chosen[:, :, d]
-    if metric == "cosine":
-        exact = exact / (norms(qv)[:, None] * norms(cv)[cols])
-    out = np.full(rough.shape, np.nan)
-    np.put_along_axis(out, cols, exact, axis=1)
-    return out
-
-
-def _membership(lists: pd.Series) -> list:
-    return [None if v is None else set(v) for v in lists.to_numpy()]
-
-
-def _filter_mask(q: pd.DataFrame, c: pd.DataFrame, exclude_self: bool) -> np.ndarray | None:
-    """Boolean (queries x candidates) mask of allowed pairs, or None for all."""
-    mask = None
-
-    def restrict(m):
-        nonlocal mask
-        mask = m if mask is None else (mask & m)
-
-    cid = c["cid"].to_numpy()
-    if exclude_self:
-        restrict(q["subject"].to_numpy()[:, None] != cid[None, :])
-    if "f_min_year" in q.columns:
-        lo = pd.to_numeric(q["f_min_year"]).to_numpy(dtype=np.float64, na_value=np.nan)
-        if not np.isnan(lo).all():
-            year = pd.to_numeric(c["year"]).to_numpy(dtype=np.float64, na_value=np.nan)
-            restrict(~(year[None, :] < lo[:, None]))
-    for col, cand_col, keep_when_member in (("f_genre", "genres", True), ("f_term", "tokens", False)):
-        if col not in q.columns:
-            continue
-        values = q[col]
-        present = values.notna().to_numpy()
-        if not present.any():
-            continue
-        sets = _membership(c[cand_col])
-        m = np.ones((len(q), len(c)), dtype=bool)
-        for value in pd.unique(values[present]):
-            member = np.fromiter((s is not None and value in s for s in sets), dtype=bool, count=len(sets))
-            allowed = member if keep_when_member else ~member
-            rows = (values == value).to_numpy()
-            m[rows] = allowed[None, :]
-        restrict(m)
-    return mask
-
-
-def _block_top_k(q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool, shortlist: int | None) -> pd.DataFrame:
-    """Top ``k`` candidates of one chunk, sorted by ``cid``, for each query of one block."""
-    qv, cv = _as_matrix(q["vec"]), _as_matrix(c["vec"])
-    k = pd.to_numeric(q["k"]).to_numpy(dtype=np.int64)
-    # The query itself may take one place on the shortlist.
-    wanted = None if shortlist is None else max(shortlist, int(k.max(initial=0))) + 1
-    with np.errstate(all="ignore"):
-        if wanted is not None and wanted < len(c):
-            s = shortlisted_scores(qv, cv, metric, wanted)
-        else:
-            s = pairwise_dot(qv, cv)
-            if metric == "cosine":
-                s = s / (norms(qv)[:, None] * norms(cv)[None, :])
-    ok = ~np.isnan(s)
-    mask = _filter_mask(q, c, exclude_self)
-    if mask is not None:
-        ok &= mask
-    # Infinite scores count; pairs that are not allowed stand below all of them.
-    order_by = np.where(ok, np.clip(s, -_LARGEST, _LARGEST), -np.inf)
-    kk = np.minimum(np.maximum(k, 0), ok.sum(axis=1))
-    kmax = int(kk.max(initial=0))
-    n_q, n_c = s.shape
-    if kmax == 0:
-        chosen = np.zeros_like(ok)
-    elif kmax < n_c:
-        part = np.argpartition(-order_by, kmax - 1, axis=1)[:, :kmax]
-        thr = np.take_along_axis(order_by, part, axis=1).min(axis=1)[:, None]
-        above = order_by > thr
-        tied = order_by == thr
-        room = kmax - above.sum(axis=1, keepdims=True)
-        chosen = above | (tied & (np.cumsum(tied, axis=1) <= room))
-    else:
-        chosen = np.ones_like(ok)
-    rows, cols = np.nonzero(chosen)
-    order = np.lexsort((cols, -order_by[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    first = np.searchsorted(rows, np.arange(n_q))
-    rank = np.arange(len(rows)) - first[rows] + 1
-    keep = (rank <= kk[rows]) & ok[rows, cols]
-    rows, cols = rows[keep], cols[keep]
-    return pd.DataFrame(
-        {
-            "qid": q["qid"].to_numpy(dtype=np.int64)[rows],
-            "cid": c["cid"].to_numpy(dtype=np.int64)[cols],
-            "score": s[rows, cols],
-            "k": k[rows].astype(np.int32),
-        }
-    )
+    ids: np.ndarray
+    exact: np.ndarray
+    lengths: np.ndarray
+    rough: np.ndarray
+    plain: np.ndarray
 
 
-def _keep_top(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per query, the best ``k`` rows by score descending then candidate id."""
-    rows = rows.sort_values(["qid", "score", "cid"], ascending=[True, False, True], kind="stable")
-    rank = rows.groupby("qid", sort=False).cumcount() + 1
-    return rows[rank.to_numpy() <= rows["k"].to_numpy()]
+def _vectors(ids: pd.Series, vectors: pd.Series, unit: bool) -> _Vectors:
+    """``rough`` holds each vector at length 1 if ``unit``, else all divided by the greatest length.
 
+    Rows that are not ``plain`` hold values for which single precision tells nothing.
+    """
+    exact = _as_matrix(vectors)
+    with np.errstate(all="ignore"):
+        lengths = norms(exact)
+        squares = lengths * lengths
+        plain = (lengths == 0) & ~exact.any(axis=1) | (squares > _SQUARES[0]) & (squares < _SQUARES[1])
+        scale = np.where(lengths > 0, lengths, 1.0) if unit else max(lengths[plain].max(initial=0.0), _SQUARES[0])
+        rough = (exact / (scale[:, None] if unit else scale)).astype(np.float32)
+    return _Vectors(ids.to_numpy(dtype=np.int64), exact, lengths, rough, plain)
 
-def _settled(queries: pd.DataFrame, best: pd.DataFrame, longest: float) -> np.ndarray:
-    """Which queries no candidate of length ``longest`` or less can change any more.
 
-    A dot product is at most the product of both lengths, so a full list whose last score is above that is
-    final. The margin covers rounding; at equality a smaller candidate id could still come in.
-    """
-    found = best.groupby("qid")["score"].agg(["size", "min"]).reindex(queries["qid"])
+def _pair_scores(q: _Vectors, rows: np.ndarray, c: _Vectors, cols: np.ndarray, metric: str) -> np.ndarray:
+    """Scores of single pairs, equal to those of :func:`pairwise_dot` to the last bit."""
     with np.errstate(all="ignore"):
-        bound = norms(_as_matrix(queries["vec"])) * longest * (1 + 1e-9)
-        full = found["size"].fillna(0).to_numpy() >= queries["k"].to_numpy()
-        return full & ((found["min"].to_numpy() > bound) | (queries["k"].to_numpy() <= 0))
+        terms = q.exact[rows] * c.exact[cols]
+        s = terms[:, 0].copy()
+        for d in range(1, terms.shape[1]):
+            s += terms[:, d]
+        return s / (q.lengths[rows] * c.lengths[cols]) if metric == "cosine" else s
+
+
+def _holders(lists: pd.Series) -> dict:
+    """For every value, the positions of the lists that hold it."""
+    values = lists.reset_index(drop=True).explode().dropna()
+    at = values.index.to_numpy()
+    return {value: at[places] for value, places in values.groupby(values.to_numpy(), sort=False).indices.items()}
+
+
+def _filter_groups(q: pd.DataFrame, c: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the queries that share all filters, with those of the candidates that pass them."""
+    filters = [f for f in QUERY_FILTERS if f in q.columns]
+    if not filters:
+        yield np.arange(len(q)), np.arange(len(c))
+        return
+    year = pd.to_numeric(c["year"]).to_numpy(dtype=np.float64, na_value=np.nan) if "f_min_year" in filters else None
+    holders = {f: _holders(c[own]) for f, own in (("f_genre", "genres"), ("f_term", "tokens")) if f in filters}
+    nobody = np.array([], dtype=np.int64)
+    codes = np.stack([pd.factorize(q[f])[0] for f in filters], axis=1)
+    _, first, group = np.unique(codes, axis=0, return_index=True, return_inverse=True)
+    order = np.argsort(group.ravel(), kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(group.ravel()[order])) + 1):
+        wanted = {f: q[f].iloc[own[0]] for f in filters}
+        passing = np.ones(len(c), dtype=bool)
+        for f, value in wanted.items():
+            if pd.isna(value):
+                continue
+            if f == "f_min_year":
+                passing &= ~(year < value)
+                continue
+            member = np.zeros(len(c), dtype=bool)
+            member[holders[f].get(value, nobody)] = True
+            passing &= member if f == "f_genre" else ~member
+        yield own, np.flatnonzero(passing)
+
+
+def _block_top_k(q: np.ndarray, c: np.ndarray, floor: np.ndarray, most: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (rows of ``q``, rows of ``c``) whose rough score, uncertain by ``slack``, may reach the query's ``floor``.
+
+    Queries without a floor yet get the ``most``-th best score of this block.
+    """
+    without = np.flatnonzero(np.isneginf(floor))
+    least = floor - slack
+    least[without] = 0.0
+    # A last column of ones in c takes the floors off within the matrix product.
+    above = np.column_stack([q, -least.astype(np.float32)]) @ c.T
+    if len(without):
+        at = len(c) - most
+        above[without] -= np.partition(above[without], at, axis=1)[:, at, None] - np.float32(2 * slack) if at > 0 else -np.inf
+    # Hits are few: they are looked for eight flags at a time.
+    flags = np.zeros(-(-above.size // 8) * 8, dtype=bool)
+    np.greater_equal(above, np.float32(0), out=flags[:above.size].reshape(above.shape))
+    near = (8 * np.flatnonzero(flags.view(np.uint64) != 0)[:, None] + np.arange(8)).ravel()
+    return np.divmod(near[flags[near]], len(c))
+
+
+def _merged(
+    q: _Vectors, k: np.ndarray, subject: np.ndarray | None, c: _Vectors, metric: str, best: tuple[np.ndarray, ...],
+    pending: list[tuple[np.ndarray, np.ndarray]], last: np.ndarray, last_id: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """The best ``k`` for each query among ``best`` and the pending pairs, which are scored here.
+
+    In order of query, score descending and candidate id. ``last`` and ``last_id`` tell the last place of full lists.
+    """
+    rows, cols = (np.concatenate(x) for x in zip(*pending, strict=True))
+    scores = _pair_scores(q, rows, c, cols, metric)
+    better = (scores > last[rows]) | ((scores == last[rows]) & (c.ids[cols] < last_id[rows]))
+    if subject is not None:
+        better &= subject[rows] != c.ids[cols]
+    new = (rows[better], cols[better], scores[better])
+    rows, cols, scores = (np.concatenate(x) for x in zip(best, new, strict=True))
+    order = np.lexsort((c.ids[cols], -scores, rows))
+    rows = rows[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k[rows]
+    return rows[kept], cols[order][kept], scores[order][kept]
+
+
+def _walk(
+    q: _Vectors, k: np.ndarray, subject: np.ndarray | None, own: np.ndarray, c: _Vectors, passing: np.ndarray,
+    metric: str, block_rows: int, shortlist: int | None,
+) -> tuple[np.ndarray, ...]:
+    """The best ``k`` of the candidates ``passing`` for each query of ``own``: positions of both, and scores."""
+    precision = 0.0 if shortlist is not None else (q.exact.shape[1] + 8) * 2.0**-22
+    most = max(shortlist or 0, int(k[own].max(initial=0))) + (subject is not None)
+    last, last_id = np.full(len(k), -np.inf), np.full(len(k), np.iinfo(np.int64).max)
+    best, pending, waiting = _NO_PAIRS, [], 0
+    certain = q.plain[own].all() and c.plain[passing].all()
+    greatest = max(c.lengths[c.plain].max(initial=0.0), _SQUARES[0]) if metric == "dot" else 1.0
+    scale = np.where(q.lengths > 0, q.lengths, 1.0) * greatest if metric == "dot" else np.ones(len(k))
+    for at in range(0, len(passing), block_rows):
+        chunk = passing[at:at + block_rows]
+        if certain:
+            floor, longest = last[own] / scale[own], 1.0
+            if metric == "dot":
+                # A product is at most that of both lengths; at equality a smaller id could still come in.
+                longest = c.lengths[chunk[0]] / greatest
+                going = floor <= longest * (1 + 1e-9)
+                own, floor = own[going], floor[going]
+                if not len(own):
+                    break
+            rows, cols = _block_top_k(q.rough[own], c.rough[chunk], floor, most, precision * longest + 1e-30)
+        else:
+            rows, cols = np.divmod(np.arange(len(own) * len(chunk)), len(chunk))
+        pending.append((own[rows], chunk[cols]))
+        waiting += len(rows)
+        if 2 * waiting > len(best[0]) or at + block_rows >= len(passing):
+            best, pending, waiting = _merged(q, k, subject, c, metric, best, pending, last, last_id), [], 0
+            end = np.flatnonzero(np.diff(best[0], append=-1))
+            end = end[end - np.searchsorted(best[0], best[0][end]) + 1 == k[best[0][end]]]
+            last[best[0][end]], last_id[best[0][end]] = best[2][end], c.ids[best[1][end]]
+    return _merged(q, k, subject, c, metric, best, pending, last, last_id) if pending else best
 
 
 def _stripe_top_k(
     q: pd.DataFrame, c: pd.DataFrame, metric: str, exclude_self: bool, block_rows: int, shortlist: int | None
 ) -> pd.DataFrame:
-    """Top ``k`` of one stripe for each query of one block, chunk by chunk.
-
-    For dot products the longest candidates come first, and a query leaves the walk when no shorter one can enter its list.
-    """
-    found = [pd.DataFrame({"qid": np.array([], np.int64), "cid": np.array([], np.int64), "score": np.array([], np.float64),
-                           "k": np.array([], np.int32)})]
+    """Top ``k`` of one stripe for each query of one block: ``qid, cid, score, k``."""
+    found = [_NO_PAIRS]
+    # Queries of similar k are walked together.
+    q = q[q["k"] > 0].sort_values("k", kind="stable").reset_index(drop=True)
     c = c.sort_values("cid", kind="stable").reset_index(drop=True)
-    lengths = None
-    if metric == "dot" and shortlist is None and len(c) > block_rows:
-        with np.errstate(all="ignore"):
-            lengths = np.nan_to_num(norms(_as_matrix(c["vec"])), nan=np.inf, posinf=np.inf)
-        order = np.argsort(-lengths, kind="stable")
-        c, lengths = c.iloc[order], lengths[order]
-    for start in range(0, len(q) if len(c) else 0, block_rows):
-        queries = q.iloc[start:start + block_rows]
-        best = None
-        for at in range(0, len(c), block_rows):
-            if lengths is not None and best is not None:
-                queries = queries[~_settled(queries, best, lengths[at])]
-                if queries.empty:
-                    break
-            chunk = c.iloc[at:at + block_rows].sort_values("cid", kind="stable")
-            part = _block_top_k(queries, chunk, metric, exclude_self, shortlist)
-            best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
-        found.append(best)
-    return pd.concat(found, ignore_index=True)
+    if q.empty or c.empty:
+        return pd.DataFrame({"qid": _NO_PAIRS[0], "cid": _NO_PAIRS[1], "score": _NO_PAIRS[2], "k": _NO_PAIRS[0].astype(np.int32)})
+    qs, cs = _vectors(q["qid"], q["vec"], True), _vectors(c["cid"], c["vec"], metric == "cosine")
+    cs = cs._replace(rough=np.column_stack([cs.rough, np.ones(len(c), np.float32)]))
+    k = q["k"].to_numpy(dtype=np.int64)
+    subject = q["subject"].to_numpy(dtype=np.float64 if q["subject"].isna().any() else np.int64) if exclude_self else None
+    # Products with a NaN, and cosines of zero vectors, are never numbers.
+    q_scored, c_scored = (~np.isnan(v.exact).any(axis=1) & ((metric == "dot") | v.exact.any(axis=1)) for v in (qs, cs))
+    for own, passing in _filter_groups(q, c):
+        own, passing = own[q_scored[own]], passing[c_scored[passing]]
+        if metric == "dot":
+            passing = passing[np.argsort(-cs.lengths[passing], kind="stable")]
+        for some in (own[qs.plain[own]], own[~qs.plain[own]]):
+            for at in range(0, len(some), block_rows):
+                for among in (passing[cs.plain[passing]], passing[~cs.plain[passing]]):
+                    if len(among):
+                        found.append(_walk(qs, k, subject, some[at:at + block_rows], cs, among, metric, block_rows, shortlist))
+    rows, cols, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pd.DataFrame({"qid": qs.ids[rows], "cid": cs.ids[cols], "score": scores, "k": k[rows].astype(np.int32)})
 
 
 def _numbers(n: int) -> Column:
@@ -238,6 +258,26 @@ def _numbers(n: int) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
 
 
+def meet(queries: DataFrame, candidates: DataFrame, stripe_rows: int) -> PandasCogroupedOps:
+    """Every block of ``queries`` (``qid``) beside every stripe of ``candidates`` (``cid``), one pair for each task.
+
+    Both tables are counted and read again, so they should be stored.
+    """
+    n_q = queries.count()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    stripes = max(1, math.ceil(candidates.count() / stripe_rows))
+    blocks = max(1, math.ceil(n_q / QUERY_ROWS), min(cores, math.ceil(n_q / 64)))
+    q_blocks = queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(blocks).cast("long"))).withColumn(
+        "cb", F.explode(_numbers(stripes))
+    )
+    c_blocks = candidates.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(stripes).cast("long"))).withColumn(
+        "qb", F.explode(_numbers(blocks))
+    )
+    # Pairs take long and are few: with partitions to spare, hardly two of them share a task.
+    q_blocks, c_blocks = (x.repartition(2 * blocks * stripes, "qb", "cb") for x in (q_blocks, c_blocks))
+    return q_blocks.groupBy("qb", "cb").cogroup(c_blocks.groupBy("qb", "cb"))
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -259,9 +299,9 @@ def top_k(
     for all queries or the name of an int query column. ``metric`` is
     ``"cosine"`` or ``"dot"``.
 
-    The result is exact unless ``shortlist`` is given: then only so many
-    candidates of each chunk of ``block_rows``, chosen in single precision, are scored.
-    Returned scores are exact either way. Filters need the exact form.
+    The result is exact unless ``shortlist`` is given: then single precision alone decides which candidates
+    are scored, the ``shortlist`` likeliest (at least ``k``) of a query's first chunk of ``block_rows`` and later
+    those that seem better than its list. Returned scores are exact either way. Filters need the exact form.
     """
     if metric not in ("cosine", "dot"):
         raise ValueError(f"unknown metric {metric!r}")
@@ -277,26 +317,11 @@ def top_k(
     # Both sides are counted and then read: stored, what they derive from runs once.
     q = queries.select(*[F.col(c).alias(c) for c in q_cols], k_col.cast("int").alias("k")).checkpoint()
     c = candidates.select(*[F.col(c).alias(c) for c in c_cols]).checkpoint()
-    n_q = q.count()
-    cores = spark.sparkContext.defaultParallelism
-    stripes = max(1, math.ceil(c.count() / stripe_rows))
-    blocks = max(1, math.ceil(n_q / QUERY_ROWS), min(cores, math.ceil(n_q / 64)))
-
-    q_blocks = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(blocks).cast("long"))).withColumn(
-        "cb", F.explode(_numbers(stripes))
-    )
-    c_blocks = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(stripes).cast("long"))).withColumn(
-        "qb", F.explode(_numbers(blocks))
-    )
 
     def score(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         return _stripe_top_k(qpdf, cpdf, metric, exclude_self, block_rows, shortlist)
 
-    partial = (
-        q_blocks.groupBy("qb", "cb")
-        .cogroup(c_blocks.groupBy("qb", "cb"))
-        .applyInPandas(score, RESULT_SCHEMA)
-    )
+    partial = meet(q, c, stripe_rows).applyInPandas(score, RESULT_SCHEMA)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= F.col("k")).select("qid", "rank", "cid", "score")

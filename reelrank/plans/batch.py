@@ -15,7 +15,7 @@ from ..operators.topk import top_k
 from .inputs import Inputs, open_store
 
 BOTH = ("movie", "user")
-# Candidates of each chunk that the approximate jobs score exactly.
+# Candidates of a query's first chunk that the approximate jobs score exactly.
 SHORTLIST = 16
 
 

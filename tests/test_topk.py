@@ -168,3 +168,29 @@ def test_long_candidates_end_the_walk_early(monkeypatch):
     for qid, own in got.groupby("qid"):
         assert own.sort_values("score", ascending=False)["cid"].tolist() == np.argsort(-scores[qid])[:5].tolist()
     assert formed < 0.3 * 50 * 4000
+
+
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_few_pairs_are_scored_exactly(monkeypatch, metric):
+    """Lists stay exact, also among candidates that single precision cannot tell apart."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 20))
+    vectors[3000:] = vectors[:3000] * (1 + 1e-10 * rng.normal(size=(3000, 20)))
+    queries = pd.DataFrame({"qid": range(200), "vec": list(rng.normal(size=(200, 20))), "k": 5})
+    cands = pd.DataFrame({"cid": range(6000), "vec": list(vectors)})
+    scored, pair_scores = 0, topk._pair_scores
+
+    def counted(q, rows, *rest):
+        nonlocal scored
+        scored += len(rows)
+        return pair_scores(q, rows, *rest)
+
+    monkeypatch.setattr(topk, "_pair_scores", counted)
+    got = topk._stripe_top_k(queries, cands, metric, False, 512, None)
+    scores = topk.pairwise_dot(np.stack(queries["vec"]), vectors)
+    if metric == "cosine":
+        scores = scores / (topk.norms(np.stack(queries["vec"]))[:, None] * topk.norms(vectors)[None, :])
+    for qid, own in got.groupby("qid"):
+        assert own["cid"].tolist() == np.argsort(-scores[qid], kind="stable")[:5].tolist()
+        assert own["score"].tolist() == np.sort(scores[qid])[::-1][:5].tolist()
+    assert got["qid"].nunique() == 200 and scored < 0.02 * 200 * 6000
