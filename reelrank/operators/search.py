@@ -11,21 +11,25 @@ The query's tokens and the corpus statistics (``N``, ``avgdl`` and one
 pass; scoring is then a per-document expression with no shuffle, and the
 top ``k`` is a ``TakeOrderedAndProject`` over the matching documents.
 
-A whole table of queries is answered by one join instead: a word index of the documents meets the
-queries' words (:func:`search_log`).
+A whole table of queries is answered at once instead: blocks of queries meet stripes of a word index of
+the documents (:func:`search_log`).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import word_tokens
+from ..session import ensure_package_on_workers
+from .topk import meet
 
 K1 = 1.2
 B = 0.75
-# Documents of one word that a join group holds; the index of a more common word is dealt to several.
-WORD_DOCS = 10_000
+# Documents whose words one task holds; those of a common word are dealt to several.
+WORD_DOCS = 65_536
 
 
 def query_terms(spark: SparkSession, text: str) -> list[str]:
@@ -96,10 +100,7 @@ def search_all_fields(items: DataFrame, query: str = "golden river drama 2012",
 
 
 def word_index(docs: DataFrame, text_col: str, key: str = "movie_id") -> DataFrame:
-    """``word, key, weight, part, parts`` for every distinct word of every document.
-
-    ``weight`` is what the word adds to the document's BM25 score. Documents of one word are dealt to ``parts`` parts.
-    """
+    """``word, key, weight`` for every distinct word of every document: what the word adds to its BM25 score."""
     tokenized = docs.select(key, word_tokens(F.col(text_col)).alias("tokens"), F.size(word_tokens(F.col(text_col))).alias("dl"))
     corpus = tokenized.agg(F.count("*").alias("n"), F.avg("dl").alias("avgdl"))
     found = tokenized.select(key, "dl", F.explode("tokens").alias("word")).groupBy("word", key, "dl").agg(F.count("*").alias("tf"))
@@ -108,26 +109,61 @@ def word_index(docs: DataFrame, text_col: str, key: str = "movie_id") -> DataFra
     norm = K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
     # The corpus statistics are one row.
     return found.join(spread, "word").crossJoin(F.broadcast(corpus)).select(
-        "word",
-        key,
-        (idf * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)).alias("weight"),
-        F.pmod(F.xxhash64(key), F.ceil(F.col("df") / WORD_DOCS)).alias("part"),
-        F.ceil(F.col("df") / WORD_DOCS).alias("parts"),
+        "word", key, (idf * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)).alias("weight")
     )
 
 
+def best_documents(searches: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The top ``k`` of some documents (``cid, words, weights``) for each search (``qid, words``): ``qid, cid, score``."""
+    docs = docs.sort_values("cid", kind="stable").reset_index(drop=True)
+    found: list[tuple[np.ndarray, ...]] = [(np.array([], np.int64), np.array([], np.int64), np.array([], np.float64))]
+    if len(docs):
+        owner = np.repeat(np.arange(len(docs)), docs["words"].str.len().to_numpy(np.int64))
+        weight = np.concatenate(docs["weights"].to_list())
+        words = pd.Series(np.concatenate(docs["words"].to_list()))
+        index = {word: (owner[at], weight[at]) for word, at in words.groupby(words, sort=False).indices.items()}
+        ids, total = docs["cid"].to_numpy(np.int64), np.zeros(len(docs))
+        for qid, words in zip(searches["qid"], searches["words"], strict=True):
+            lists = [index[word] for word in words if word in index]
+            if not lists:
+                continue
+            for at, weights in lists:
+                total[at] += weights
+            touched = np.concatenate([at for at, _ in lists])
+            scores, most = total[touched], k * len(lists)
+            total[touched] = 0
+            if most < len(touched):
+                # A document comes once for each of its words. Rounding may still lift one to the last place.
+                near = scores >= np.partition(scores, len(scores) - most)[len(scores) - most] - 1e-6
+                touched, scores = touched[near], scores[near]
+            touched, first = np.unique(touched, return_index=True)
+            scores = np.round(scores[first], 6)
+            best = np.argsort(-scores, kind="stable")[:k]
+            found.append((np.full(len(best), qid), ids[touched[best]], scores[best]))
+    return pd.DataFrame(dict(zip(("qid", "cid", "score"), (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
+
+
 def search_log(docs: DataFrame, searches: DataFrame, k: int = 3, text_col: str = "title", key: str = "movie_id") -> DataFrame:
     """The top ``k`` documents for every search of a table (``request_id``, ``text``): ``request_id, rank, key, score``.
 
     Each search gets the rows of :func:`bm25_top_k`. Searches with the same words, whatever their case, order
     or repeats, are answered once. Those without a word get no rows, and repeated rows of ``searches`` change nothing.
+    A task adds up the scores of some documents for one search after the other and returns only the best, so
+    matches of common words are never stored.
     """
-    index = word_index(docs, text_col, key).checkpoint()
+    ensure_package_on_workers(docs.sparkSession)
+    entry = F.collect_list(F.struct("word", "weight")).alias("entry")
+    index = word_index(docs, text_col, key).groupBy(F.col(key).alias("cid")).agg(entry)
+    index = index.select("cid", F.col("entry.word").alias("words"), F.col("entry.weight").alias("weights")).checkpoint()
     asked = searches.select("request_id", F.array_sort(F.array_distinct(word_tokens(F.col("text")))).alias("words")).distinct()
-    words = asked.select("words").distinct().withColumn("word", F.explode("words"))
-    parts = index.groupBy("word").agg(F.max("parts").alias("parts"))
-    dealt = words.join(parts, "word").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
-    scores = dealt.join(index, ["word", "part"]).groupBy("words", key).agg(F.round(F.sum("weight"), 6).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("words").orderBy(F.col("score").desc(), F.col(key).asc()))
+    asked = asked.where(F.size("words") > 0).checkpoint()
+    # Stored, so that the numbers stay the same when a task is run again.
+    texts = asked.select("words").distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+
+    def answer(some: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+        return best_documents(some, among, k)
+
+    scores = meet(texts, index, WORD_DOCS).applyInPandas(answer, "qid long, cid long, score double")
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc()))
     top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
-    return asked.join(top, "words").select("request_id", "rank", key, "score")
+    return asked.join(texts, "words").join(top, "qid").select("request_id", "rank", F.col("cid").alias(key), "score")

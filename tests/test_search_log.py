@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from reelrank.operators import search
@@ -32,3 +34,16 @@ def test_no_searches_and_no_titles(spark):
     searches = spark.createDataFrame([(1, "river")], "request_id long, text string")
     assert not search.search_log(items, searches.where("false")).count()
     assert not search.search_log(items.where("false"), searches).count()
+
+
+def test_a_common_word_leaves_only_the_best_documents():
+    """A task returns ``k`` rows for each search, however many documents hold its words."""
+    weights = np.random.default_rng(1).integers(1, 50, (3000, 2)) / 8
+    docs = pd.DataFrame({"cid": range(3000), "words": [np.array(["of", "the"], dtype=object)] * 3000, "weights": list(weights)})
+    searches = pd.DataFrame({"qid": [1, 2, 3], "words": [["the"], ["of", "rare", "the"], ["rare"]]})
+    got = search.best_documents(searches, docs, 4)
+    for qid, scores in ((1, weights[:, 1]), (2, weights.sum(axis=1))):
+        best = np.argsort(-scores, kind="stable")[:4]
+        own = got[got["qid"] == qid]
+        assert own["cid"].tolist() == best.tolist() and own["score"].tolist() == scores[best].tolist()
+    assert len(got) == 8
