@@ -200,8 +200,10 @@ def _walk(
     certain = q.plain[own].all() and c.plain[passing].all()
     greatest = max(c.lengths[c.plain].max(initial=0.0), _SQUARES[0]) if metric == "dot" else 1.0
     scale = np.where(q.lengths > 0, q.lengths, 1.0) * greatest if metric == "dot" else np.ones(len(k))
-    for at in range(0, len(passing), block_rows):
-        chunk = passing[at:at + block_rows]
+    # Few queries take wider chunks, so that a score matrix is always worth its overhead.
+    width = max(block_rows, block_rows * block_rows // max(len(own), 1))
+    for at in range(0, len(passing), width):
+        chunk = passing[at:at + width]
         if certain:
             floor, longest = last[own] / scale[own], 1.0
             if metric == "dot":
@@ -216,7 +218,7 @@ def _walk(
             rows, cols = np.divmod(np.arange(len(own) * len(chunk)), len(chunk))
         pending.append((own[rows], chunk[cols]))
         waiting += len(rows)
-        if 2 * waiting > len(best[0]) or at + block_rows >= len(passing):
+        if 2 * waiting > len(best[0]) or at + width >= len(passing):
             best, pending, waiting = _merged(q, k, subject, c, metric, best, pending, last, last_id), [], 0
             end = np.flatnonzero(np.diff(best[0], append=-1))
             end = end[end - np.searchsorted(best[0], best[0][end]) + 1 == k[best[0][end]]]

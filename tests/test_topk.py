@@ -194,3 +194,16 @@ def test_few_pairs_are_scored_exactly(monkeypatch, metric):
         assert own["cid"].tolist() == np.argsort(-scores[qid], kind="stable")[:5].tolist()
         assert own["score"].tolist() == np.sort(scores[qid])[::-1][:5].tolist()
     assert got["qid"].nunique() == 200 and scored < 0.02 * 200 * 6000
+
+
+def test_a_lone_query_forms_few_matrices(monkeypatch):
+    """A query whose filters nobody shares does not walk the stripe in small chunks."""
+    vectors = np.random.default_rng(2).normal(size=(5000, 8))
+    queries = pd.DataFrame({"qid": [1], "vec": [vectors[7]], "k": 5})
+    cands = pd.DataFrame({"cid": range(5000), "vec": list(vectors)})
+    sizes, score_block = [], topk._block_top_k
+    monkeypatch.setattr(topk, "_block_top_k", lambda q, c, *rest: sizes.append(len(c)) or score_block(q, c, *rest))
+    got = topk._stripe_top_k(queries, cands, "cosine", False, 100, None)
+    scores = vectors @ vectors[7] / np.linalg.norm(vectors, axis=1)
+    assert got["cid"].tolist() == np.argsort(-scores)[:5].tolist()
+    assert len(sizes) == 1
