@@ -16,6 +16,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -85,17 +86,26 @@ class WordIds:
             at = end
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The words that this worker knows; they outlast a task."""
+    return WordIds(tokenizer_file)
+
+
+def cut_documents(
+    docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, keep_words: bool = False
+) -> DataFrame:
     """One row per piece of at most ``size`` tokens, with the CRC-32 of its ids.
 
     Every document ends with ``end_id``, so a null or empty text is one piece of one token.
     The tokenizer must be one that drops white space. Only documents longer than ``size``
-    have more than one piece.
+    have more than one piece. With ``keep_words`` workers remember the words' ids for later tasks: tokenising is
+    faster, but the memory stays in use after the job.
     """
     ensure_package_on_workers(docs.sparkSession)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordIds(tokenizer_file)
+        known = (word_ids if keep_words else WordIds)(tokenizer_file)
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
@@ -209,6 +219,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, keep_words: bool = False
+) -> DataFrame:
     """Tokenise, cut and pack all documents: the pieces with their sequences and offsets."""
-    return pack(saved(cut_documents(docs, tokenizer_file, size, end_id), "pieces"), size)
+    return pack(saved(cut_documents(docs, tokenizer_file, size, end_id, keep_words), "pieces"), size)

@@ -64,7 +64,8 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in the packed training sequences."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    docs = _table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_words=True)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

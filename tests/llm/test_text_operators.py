@@ -138,7 +138,8 @@ def test_packing_plan_uses_as_many_sequences_as_best_fit(seed):
     assert len(filled) == _best_fit(lengths, size)
 
 
-def test_packed_ids_are_those_of_the_library(documents, tokenizer_dir):
+@pytest.mark.parametrize("keep_words", [False, True])
+def test_packed_ids_are_those_of_the_library(documents, tokenizer_dir, keep_words):
     import zlib
 
     from tokenizers import Tokenizer
@@ -146,7 +147,7 @@ def test_packed_ids_are_those_of_the_library(documents, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
     rows = [*ODD[:3], ODD[3], ODD[5], (1, "It's a Test, isn't it? Ünï, <|endoftext|> École 2,5.\x01 ." * 9)]
-    got = packing.pack_documents(documents(rows), path, size=64).collect()
+    got = packing.pack_documents(documents(rows), path, size=64, keep_words=keep_words).collect()
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         pieces = sorted((r for r in got if r.doc_id == doc_id), key=lambda r: r.piece)
@@ -155,6 +156,13 @@ def test_packed_ids_are_those_of_the_library(documents, tokenizer_dir):
     assert not packing.pack_documents(documents([]), path).count()
 
 
+def test_known_words_outlast_a_task(tokenizer_dir, monkeypatch):
+    file = f"{tokenizer_dir}/word_bpe_49k.json"
+    first = b"".join(packing.word_ids(file).of("one two"))
+    monkeypatch.setattr(packing.WordIds, "_learn", lambda self, words: pytest.fail(f"learned again: {words}"))
+    assert b"".join(packing.word_ids(file).of("two one")) == first[4:] + first[:4]
+
+
 def test_language_model_counts_and_scores(documents):
     rng = random.Random(5)
     rows = [*ODD, *((i, " ".join(_words(rng, 30, "abc"))) for i in range(60))]
