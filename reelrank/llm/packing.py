@@ -74,15 +74,18 @@ class WordIds:
             while end < len(data) and data[end] not in b" \t\n\r\x0b\x0c":
                 end += 1
             words = _CLOSING.sub(b" ", data[at:end]).split()
-            if new := set(words).difference(self.known):
+            found = list(map(self.known.get, words))
+            if None in found:
+                new = {word for word, ids in zip(words, found) if ids is None}
                 if len(self.known) + len(new) > _KNOWN_WORDS:
                     self.known.clear()
                     new = set(words)
                 self._learn(list(new))
-            yield b"".join(map(self.known.__getitem__, words))
-            for word in new:
-                if len(word) > _LONG_WORD:
-                    del self.known[word]
+                found = list(map(self.known.__getitem__, words))
+                for word in new:
+                    if len(word) > _LONG_WORD:
+                        del self.known[word]
+            yield b"".join(found)
             at = end
 
 
