@@ -147,24 +147,47 @@ def _filter_groups(q: pd.DataFrame, c: pd.DataFrame) -> Iterator[tuple[np.ndarra
         yield own, np.flatnonzero(passing)
 
 
-def _block_top_k(q: np.ndarray, c: np.ndarray, floor: np.ndarray, most: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+class _Room(NamedTuple):
+    """Memory that a task uses again for every score matrix: scores, and flags for them and for each eight flags."""
+
+    scores: np.ndarray
+    flags: np.ndarray
+    eights: np.ndarray
+
+
+def _room(pairs: int) -> _Room:
+    size = -(-pairs // 64) * 64
+    return _Room(np.empty(size, np.float32), np.zeros(size, dtype=bool), np.zeros(size // 8, dtype=bool))
+
+
+def _block_top_k(
+    q: np.ndarray, c: np.ndarray, floor: np.ndarray, most: int, slack: float, room: _Room
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (rows of ``q``, rows of ``c``) whose rough score, uncertain by ``slack``, may reach the query's ``floor``.
 
-    Queries without a floor yet get the ``most``-th best score of this block.
+    Queries without a floor yet get the ``most``-th best score of this block. The last column of ``q`` is overwritten.
     """
     without = np.flatnonzero(np.isneginf(floor))
     least = floor - slack
     least[without] = 0.0
     # A last column of ones in c takes the floors off within the matrix product.
-    above = np.column_stack([q, -least.astype(np.float32)]) @ c.T
+    q[:, -1] = -least
+    size = len(q) * len(c)
+    above = np.matmul(q, c.T, out=room.scores[:size].reshape(len(q), len(c)))
     if len(without):
         at = len(c) - most
         above[without] -= np.partition(above[without], at, axis=1)[:, at, None] - np.float32(2 * slack) if at > 0 else -np.inf
-    # Hits are few: they are looked for eight flags at a time.
-    flags = np.zeros(-(-above.size // 8) * 8, dtype=bool)
-    np.greater_equal(above, np.float32(0), out=flags[:above.size].reshape(above.shape))
-    near = (8 * np.flatnonzero(flags.view(np.uint64) != 0)[:, None] + np.arange(8)).ravel()
-    return np.divmod(near[flags[near]], len(c))
+    padded = -(-size // 64) * 64
+    flags, eights = room.flags[:padded], room.eights[:padded // 8]
+    np.greater_equal(above, np.float32(0), out=flags[:size].reshape(above.shape))
+    flags[size:] = False
+    # Hits are few: they are looked for among 64 flags at a time, then among eight.
+    np.not_equal(flags.view(np.uint64), 0, out=eights)
+    near = np.flatnonzero(eights.view(np.uint64) != 0)
+    for marks in (eights, flags):
+        near = (8 * near[:, None] + np.arange(8)).ravel()
+        near = near[marks[near]]
+    return np.divmod(near, len(c))
 
 
 def _merged(
@@ -190,7 +213,7 @@ def _merged(
 
 def _walk(
     q: _Vectors, k: np.ndarray, subject: np.ndarray | None, own: np.ndarray, c: _Vectors, passing: np.ndarray,
-    metric: str, block_rows: int, shortlist: int | None,
+    metric: str, block_rows: int, shortlist: int | None, room: _Room,
 ) -> tuple[np.ndarray, ...]:
     """The best ``k`` of the candidates ``passing`` for each query of ``own``: positions of both, and scores."""
     precision = 0.0 if shortlist is not None else (q.exact.shape[1] + 8) * 2.0**-22
@@ -202,6 +225,7 @@ def _walk(
     scale = np.where(q.lengths > 0, q.lengths, 1.0) * greatest if metric == "dot" else np.ones(len(k))
     # Few queries take wider chunks, so that a score matrix is always worth its overhead.
     width = max(block_rows, block_rows * block_rows // max(len(own), 1))
+    rough = q.rough[own]
     for at in range(0, len(passing), width):
         chunk = passing[at:at + width]
         if certain:
@@ -210,10 +234,14 @@ def _walk(
                 # A product is at most that of both lengths; at equality a smaller id could still come in.
                 longest = c.lengths[chunk[0]] / greatest
                 going = floor <= longest * (1 + 1e-9)
-                own, floor = own[going], floor[going]
+                if not going.all():
+                    own, floor, rough = own[going], floor[going], rough[going]
                 if not len(own):
                     break
-            rows, cols = _block_top_k(q.rough[own], c.rough[chunk], floor, most, precision * longest + 1e-30)
+            # Candidates that stand side by side are read in place.
+            together = chunk[-1] - chunk[0] == len(chunk) - 1
+            near = c.rough[chunk[0]:chunk[-1] + 1] if together else c.rough[chunk]
+            rows, cols = _block_top_k(rough, near, floor, most, precision * longest + 1e-30, room)
         else:
             rows, cols = np.divmod(np.arange(len(own) * len(chunk)), len(chunk))
         pending.append((own[rows], chunk[cols]))
@@ -237,20 +265,23 @@ def _stripe_top_k(
     if q.empty or c.empty:
         return pd.DataFrame({"qid": _NO_PAIRS[0], "cid": _NO_PAIRS[1], "score": _NO_PAIRS[2], "k": _NO_PAIRS[0].astype(np.int32)})
     qs, cs = _vectors(q["qid"], q["vec"], True), _vectors(c["cid"], c["vec"], metric == "cosine")
-    cs = cs._replace(rough=np.column_stack([cs.rough, np.ones(len(c), np.float32)]))
+    if metric == "dot":
+        longest_first = np.argsort(-cs.lengths, kind="stable")
+        c, cs = c.iloc[longest_first], _Vectors(*(x[longest_first] for x in cs))
+    # Both sides have a column more, for the floors.
+    qs, cs = (v._replace(rough=np.column_stack([v.rough, np.ones(len(v.ids), np.float32)])) for v in (qs, cs))
+    room = _room(block_rows * block_rows)
     k = q["k"].to_numpy(dtype=np.int64)
     subject = q["subject"].to_numpy(dtype=np.float64 if q["subject"].isna().any() else np.int64) if exclude_self else None
     # Products with a NaN, and cosines of zero vectors, are never numbers.
     q_scored, c_scored = (~np.isnan(v.exact).any(axis=1) & ((metric == "dot") | v.exact.any(axis=1)) for v in (qs, cs))
     for own, passing in _filter_groups(q, c):
         own, passing = own[q_scored[own]], passing[c_scored[passing]]
-        if metric == "dot":
-            passing = passing[np.argsort(-cs.lengths[passing], kind="stable")]
         for some in (own[qs.plain[own]], own[~qs.plain[own]]):
             for at in range(0, len(some), block_rows):
                 for among in (passing[cs.plain[passing]], passing[~cs.plain[passing]]):
                     if len(among):
-                        found.append(_walk(qs, k, subject, some[at:at + block_rows], cs, among, metric, block_rows, shortlist))
+                        found.append(_walk(qs, k, subject, some[at:at + block_rows], cs, among, metric, block_rows, shortlist, room))
     rows, cols, scores = (np.concatenate(x) for x in zip(*found, strict=True))
     return pd.DataFrame({"qid": qs.ids[rows], "cid": cs.ids[cols], "score": scores, "k": k[rows].astype(np.int32)})
 

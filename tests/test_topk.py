@@ -207,3 +207,17 @@ def test_a_lone_query_forms_few_matrices(monkeypatch):
     scores = vectors @ vectors[7] / np.linalg.norm(vectors, axis=1)
     assert got["cid"].tolist() == np.argsort(-scores)[:5].tolist()
     assert len(sizes) == 1
+
+
+def test_the_longest_candidates_are_read_in_place(monkeypatch):
+    """Lists without filters walk the candidates by length without copying them for every block of queries."""
+    rng = np.random.default_rng(4)
+    queries = pd.DataFrame({"qid": range(200), "vec": list(rng.normal(size=(200, 8))), "k": 5})
+    cands = pd.DataFrame({"cid": range(3000), "vec": list(rng.normal(size=(3000, 8)))})
+    copied, score_block = [], topk._block_top_k
+    monkeypatch.setattr(topk, "_block_top_k", lambda q, c, *rest: copied.append(c.base is None) or score_block(q, c, *rest))
+    got = topk._stripe_top_k(queries, cands, "dot", False, 100, None)
+    scores = topk.pairwise_dot(np.stack(queries["vec"]), np.stack(cands["vec"]))
+    for qid, own in got.groupby("qid"):
+        assert own.sort_values("score", ascending=False)["cid"].tolist() == np.argsort(-scores[qid])[:5].tolist()
+    assert copied and not any(copied)
