@@ -146,8 +146,8 @@ def genre_charts(
 def approx_similar_movies_all(spark: SparkSession, data_dir: str, k: int = 10, shortlist: int = SHORTLIST) -> DataFrame:
     """Approximate ``k`` nearest items by cosine for every item with a vector.
 
-    Scores are exact; what may be missed is an item that single precision keeps off the
-    ``shortlist`` (see :func:`reelrank.operators.topk.top_k`).
+    Scores are exact; what may be missed is an item far from the direction that the query shares with
+    others, or one that single precision keeps off the ``shortlist`` (see :func:`reelrank.operators.topk.top_k`).
     """
     inp = Inputs(spark, data_dir)
     vecs = inp.items.select("movie_id").join(inp.vectors("movie").withColumnRenamed("id", "movie_id"), "movie_id")

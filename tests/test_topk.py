@@ -209,6 +209,32 @@ def test_a_lone_query_forms_few_matrices(monkeypatch):
     assert len(sizes) == 1
 
 
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_approximate_lists_need_few_products(monkeypatch, metric):
+    """Nearly all of the best candidates are found while most products are never formed."""
+    rng = np.random.default_rng(11)
+    vectors, asked = rng.normal(size=(30000, 20)), rng.normal(size=(4000, 20))
+    queries = pd.DataFrame({"qid": range(4000), "vec": list(asked), "k": 10})
+    cands = pd.DataFrame({"cid": range(30000), "vec": list(vectors)})
+    formed, score_block = 0, topk._block_top_k
+
+    def counted(q, c, *rest):
+        nonlocal formed
+        formed += len(q) * len(c)
+        return score_block(q, c, *rest)
+
+    monkeypatch.setattr(topk, "_block_top_k", counted)
+    got = topk._stripe_top_k(queries, cands, metric, False, 512, 16)
+    assert (got.groupby("qid").size() == 10).all() and got["qid"].nunique() == 4000
+    scores = asked @ vectors.T
+    if metric == "cosine":
+        scores /= np.linalg.norm(vectors, axis=1)
+    tenth = np.partition(scores, -10, axis=1)[:, -10]
+    found = scores[got["qid"], got["cid"]] >= tenth[got["qid"]]
+    assert found.mean() >= 0.9
+    assert formed < 0.3 * 4000 * 30000
+
+
 def test_the_longest_candidates_are_read_in_place(monkeypatch):
     """Lists without filters walk the candidates by length without copying them for every block of queries."""
     rng = np.random.default_rng(4)
