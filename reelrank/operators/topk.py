@@ -42,6 +42,9 @@ QUERY_ROWS = 65536
 
 RESULT_SCHEMA = "qid long, cid long, score double, k int"
 
+# Pairs that wait to be scored exactly, for each place in a block's lists.
+WAITING = 16
+
 # Approximate lists: share of a stripe that is compared with a group of similar queries, candidates that are at
 # least, the fewest groups where there are as many queries, and how often the groups' centres are moved.
 NEAR_SHARE = 0.2
@@ -169,9 +172,11 @@ def _room(pairs: int) -> _Room:
 
 def _block_top_k(
     q: np.ndarray, c: np.ndarray, floor: np.ndarray, most: int, slack: float, room: _Room
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (rows of ``q``, rows of ``c``) whose rough score, uncertain by ``slack``, may reach the query's ``floor``.
 
+    The rough scores come third.
+
     Queries without a floor yet get the ``most``-th best score of this block. The last column of ``q`` is overwritten.
     """
     without = np.flatnonzero(np.isneginf(floor))
@@ -183,7 +188,8 @@ def _block_top_k(
     above = np.matmul(q, c.T, out=room.scores[:size].reshape(len(q), len(c)))
     if len(without):
         at = len(c) - most
-        above[without] -= np.partition(above[without], at, axis=1)[:, at, None] - np.float32(2 * slack) if at > 0 else -np.inf
+        least[without] = np.partition(above[without], at, axis=1)[:, at] - np.float32(2 * slack) if at > 0 else above[without].min(axis=1)
+        above[without] -= least[without, None].astype(np.float32)
     padded = -(-size // 64) * 64
     flags, eights = room.flags[:padded], room.eights[:padded // 8]
     np.greater_equal(above, np.float32(0), out=flags[:size].reshape(above.shape))
@@ -194,18 +200,30 @@ def _block_top_k(
     for marks in (eights, flags):
         near = (8 * near[:, None] + np.arange(8)).ravel()
         near = near[marks[near]]
-    return np.divmod(near, len(c))
+    rows, cols = np.divmod(near, len(c))
+    return rows, cols, room.scores[near] + least[rows]
+
+
+def _raised(top: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The greatest scores of each row of ``top`` and the new ones for its ``rows``, as many as before, the least first."""
+    order = np.argsort(rows, kind="stable")
+    counts = np.bincount(rows, minlength=len(top))
+    rows, most = rows[order], top.shape[1]
+    wide = np.full((len(top), most + counts.max()), -np.inf, np.float32)
+    wide[:, :most] = top
+    wide[rows, most + np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]] = scores[order]
+    return np.partition(wide, -most, axis=1)[:, -most:]
 
 
 def _merged(
     q: _Vectors, k: np.ndarray, subject: np.ndarray | None, c: _Vectors, metric: str, best: tuple[np.ndarray, ...],
-    pending: list[tuple[np.ndarray, np.ndarray]], last: np.ndarray, last_id: np.ndarray,
+    pairs: tuple[np.ndarray, np.ndarray], last: np.ndarray, last_id: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
-    """The best ``k`` for each query among ``best`` and the pending pairs, which are scored here.
+    """The best ``k`` for each query among ``best`` and the new ``pairs``, which are scored here.
 
     In order of query, score descending and candidate id. ``last`` and ``last_id`` tell the last place of full lists.
     """
-    rows, cols = (np.concatenate(x) for x in zip(*pending, strict=True))
+    rows, cols = pairs
     scores = _pair_scores(q, rows, c, cols, metric)
     better = (scores > last[rows]) | ((scores == last[rows]) & (c.ids[cols] < last_id[rows]))
     if subject is not None:
@@ -218,6 +236,15 @@ def _merged(
     return rows[kept], cols[order][kept], scores[order][kept]
 
 
+def _hopeful(
+    pending: list[tuple[np.ndarray, ...]], own: np.ndarray, top: np.ndarray, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pending pairs (places in ``own``, candidates, rough scores) that ``top`` does not rule out."""
+    places, cols, scores = (np.concatenate(x) for x in zip(*pending, strict=True))
+    hopeful = scores >= top[places, 0].astype(np.float64) - 3 * slack
+    return own[places[hopeful]], cols[hopeful]
+
+
 def _walk(
     q: _Vectors, k: np.ndarray, subject: np.ndarray | None, own: np.ndarray, c: _Vectors, passing: np.ndarray,
     metric: str, block_rows: int, shortlist: int | None, room: _Room,
@@ -233,32 +260,41 @@ def _walk(
     # Few queries take wider chunks, so that a score matrix is always worth its overhead.
     width = max(block_rows, block_rows * block_rows // max(len(own), 1))
     rough = q.rough[own]
+    # Rough scores raise the floors at once; exact ones are only formed for what is left in the end, or when much is waiting.
+    everyone, place = own, np.arange(len(own))
+    top, fresh, n_fresh = np.full((len(own), most), -np.inf, np.float32), [], 0
+    slack = precision + 1e-30
     for at in range(0, len(passing), width):
         chunk = passing[at:at + width]
         if certain:
-            floor, longest = last[own] / scale[own], 1.0
+            floor, longest = np.maximum(last[own] / scale[own], top[place, 0] - slack), 1.0
             if metric == "dot":
                 # A product is at most that of both lengths; at equality a smaller id could still come in.
                 longest = c.lengths[chunk[0]] / greatest
                 going = floor <= longest * (1 + 1e-9)
                 if not going.all():
-                    own, floor, rough = own[going], floor[going], rough[going]
+                    own, place, floor, rough = own[going], place[going], floor[going], rough[going]
                 if not len(own):
                     break
             # Candidates that stand side by side are read in place.
             together = chunk[-1] - chunk[0] == len(chunk) - 1
             near = c.rough[chunk[0]:chunk[-1] + 1] if together else c.rough[chunk]
-            rows, cols = _block_top_k(rough, near, floor, most, precision * longest + 1e-30, room)
+            rows, cols, scores = _block_top_k(rough, near, floor, most, precision * longest + 1e-30, room)
+            fresh.append((place[rows], scores))
+            n_fresh += len(rows)
+            if 2 * n_fresh > len(own):
+                top, fresh, n_fresh = _raised(top, *(np.concatenate(x) for x in zip(*fresh, strict=True))), [], 0
         else:
             rows, cols = np.divmod(np.arange(len(own) * len(chunk)), len(chunk))
-        pending.append((own[rows], chunk[cols]))
+            scores = np.full(len(rows), np.inf)
+        pending.append((place[rows], chunk[cols], scores))
         waiting += len(rows)
-        if 2 * waiting > len(best[0]) or at + width >= len(passing):
-            best, pending, waiting = _merged(q, k, subject, c, metric, best, pending, last, last_id), [], 0
+        if waiting > WAITING * most * len(everyone):
+            best, pending, waiting = _merged(q, k, subject, c, metric, best, _hopeful(pending, everyone, top, slack), last, last_id), [], 0
             end = np.flatnonzero(np.diff(best[0], append=-1))
             end = end[end - np.searchsorted(best[0], best[0][end]) + 1 == k[best[0][end]]]
             last[best[0][end]], last_id[best[0][end]] = best[2][end], c.ids[best[1][end]]
-    return _merged(q, k, subject, c, metric, best, pending, last, last_id) if pending else best
+    return _merged(q, k, subject, c, metric, best, _hopeful(pending, everyone, top, slack), last, last_id) if pending else best
 
 
 def _similar_queries(q: _Vectors, own: np.ndarray, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -196,6 +196,18 @@ def test_few_pairs_are_scored_exactly(monkeypatch, metric):
     assert got["qid"].nunique() == 200 and scored < 0.02 * 200 * 6000
 
 
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_only_the_last_few_pairs_are_scored_exactly(monkeypatch, metric):
+    """Pairs that a later candidate outdoes by far need no exact score."""
+    rng = np.random.default_rng(6)
+    queries = pd.DataFrame({"qid": range(100), "vec": list(rng.normal(size=(100, 20))), "k": 5})
+    cands = pd.DataFrame({"cid": range(50000), "vec": list(rng.normal(size=(50000, 20)))})
+    scored, pair_scores = [], topk._pair_scores
+    monkeypatch.setattr(topk, "_pair_scores", lambda q, rows, *rest: scored.append(len(rows)) or pair_scores(q, rows, *rest))
+    assert len(topk._stripe_top_k(queries, cands, metric, False, 64, None)) == 500
+    assert sum(scored) < 1000
+
+
 def test_a_lone_query_forms_few_matrices(monkeypatch):
     """A query whose filters nobody shares does not walk the stripe in small chunks."""
     vectors = np.random.default_rng(2).normal(size=(5000, 8))
