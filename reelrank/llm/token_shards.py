@@ -37,7 +37,8 @@ _WHITE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3
 # White space other than a single blank between words.
 _GAP = re.compile(f"([{_WHITE}]{{2,}}|(?! )[{_WHITE}])")
 _CUT = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A word of letters, at a line's start or not, and marks after it; an apostrophe could belong to the word.
+_PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _CHARS_AT_ONCE = 1 << 20
 _KNOWN_CHARS = 1 << 23
 _LONG_WORD = 64
@@ -65,10 +66,11 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         """Letters go to the vocabulary's model straight away, and so do marks after them; other words through the whole tokenizer."""
         plain = _PLAIN.fullmatch(word)
-        if plain and plain[2]:
-            ids = self[plain[1]] + self["\n" + plain[2]]
+        if plain and plain[3]:
+            ids = self[plain[1] + plain[2]] + self["\n" + plain[3]]
         elif plain:
-            own = self.letters[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))
+            own = plain[2] if word.isascii() else plain[2].encode().decode("latin-1").translate(self.letters)
+            own = own if plain[1] else self.letters[32] + own
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(own)]).tobytes()
         else:
             unit = word[1:] if word[:1] == "\n" else f" {word}"

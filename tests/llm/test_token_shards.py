@@ -28,6 +28,25 @@ def test_word_ids_match_the_tokenizer(vocabulary, monkeypatch):
         assert found == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_plain_words_skip_the_whole_tokenizer(vocabulary):
+    """Words at a line's start and words before marks go to the vocabulary's model."""
+    words = token_shards.WordIds(vocabulary)
+    tokenizer, whole = words.tokenizer, []
+
+    class Counted:
+        model = tokenizer.model
+
+        def encode(self, text, **options):
+            whole.append(text)
+            return tokenizer.encode(text, **options)
+
+    words.tokenizer = Counted()
+    text = "Première ligne***\nZweite Zeile,%%%\nthird***"
+    found = np.frombuffer(b"".join(words.of(text)), "<u4").tolist()
+    assert found == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(whole) == ["\n", "***", ",%%%"]
+
+
 def test_wavelet_matrix_matches_a_list():
     rng = random.Random(2)
     for length in (0, 1, 511, 512, 513, 3000):
